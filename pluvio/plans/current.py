@@ -20,30 +20,40 @@ POINT_SIZE = 5
 MAP_COLUMNS = ["station_id", "latitude", "longitude", "precipitation_total", "point_size"]
 
 
-def latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per station id (exactly as sent, null and empty ids dropped):
-    its latest snapshot. A ``max`` over an ordering struct keeps one partial
-    row per station and task, so a chatty station is no hot spot."""
+SNAPSHOT_ORDER = ["fetched_at", "obs_time_utc", "source", "item_index"]
+SNAPSHOT_VALUES = ["latitude", "longitude", "precipitation_total"]
+
+
+def snapshot_candidates(snapshots: DataFrame) -> DataFrame:
+    """``(station_id, snapshot)`` rows, where ``snapshot`` is a struct whose
+    ordering is the snapshot ordering: fetch time, then observation time,
+    source and item position. Null and empty station ids are dropped."""
     keyed = snapshots.where(F.col("station_id").isNotNull() & (F.col("station_id") != ""))
-    best = F.max(
-        F.struct(
-            "fetched_at", "obs_time_utc", "source", "item_index", "latitude", "longitude", "precipitation_total"
-        )
-    ).alias("__s")
-    out = keyed.groupBy("station_id").agg(best)
-    return out.select(
-        "station_id",
-        F.col("__s.latitude").alias("latitude"),
-        F.col("__s.longitude").alias("longitude"),
-        F.col("__s.precipitation_total").alias("precipitation_total"),
-        F.col("__s.fetched_at").alias("fetched_at"),
-    )
+    return keyed.select("station_id", F.struct(*SNAPSHOT_ORDER, *SNAPSHOT_VALUES).alias("snapshot"))
+
+
+def best_snapshots(candidates: DataFrame) -> DataFrame:
+    """The latest candidate per station. A ``max`` over the ordering struct
+    keeps one partial row per station and task, so a chatty station is no hot
+    spot, and merging a candidate twice changes nothing."""
+    return candidates.groupBy("station_id").agg(F.max("snapshot").alias("snapshot"))
+
+
+def snapshot_points(best: DataFrame) -> DataFrame:
+    return best.select(
+        "station_id", *[F.col(f"snapshot.{c}").alias(c) for c in SNAPSHOT_VALUES]
+    ).withColumn("point_size", F.lit(POINT_SIZE))
+
+
+def latest_snapshots(snapshots: DataFrame) -> DataFrame:
+    """One row per station id (exactly as sent): its latest snapshot's
+    position and rainfall total."""
+    return snapshot_points(best_snapshots(snapshot_candidates(snapshots))).drop("point_size")
 
 
 def rainfall_map_points(payloads: DataFrame) -> DataFrame:
     """Latest rainfall total and position of every station, as map points."""
-    points = latest_snapshots(flatten_current(payloads))
-    return points.withColumn("point_size", F.lit(POINT_SIZE)).select(*MAP_COLUMNS)
+    return snapshot_points(best_snapshots(snapshot_candidates(flatten_current(payloads)))).select(*MAP_COLUMNS)
 
 
 def watchlist_rainfall_map(watchlists: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -51,7 +61,7 @@ def watchlist_rainfall_map(watchlists: DataFrame, payloads: DataFrame) -> DataFr
     matches no snapshot exactly (unknown, lower case, padded) keeps its row
     with null values."""
     entries = current_requests(watchlists)
-    points = latest_snapshots(flatten_current(payloads)).drop("fetched_at")
+    points = latest_snapshots(flatten_current(payloads))
     out = entries.join(points, "station_id", "left").withColumn("point_size", F.lit(POINT_SIZE))
     return out.select("list_id", "position", *MAP_COLUMNS)
 

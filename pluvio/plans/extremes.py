@@ -61,35 +61,52 @@ def daily_rainfall_totals(measurements: DataFrame) -> DataFrame:
     )
 
 
-def daily_extremes(
-    measurements: DataFrame,
-    parameters: Sequence[str] = ALL_PARAMETERS,
-    pressure_direction: str = "min",
-) -> DataFrame:
-    """Long-form daily extremes: one row per station, day and parameter.
-
-    ``pressure_direction="max"`` reproduces the original analysis, whose
-    "Minimum Pressure" row held the day's highest minimum pressure.
-    """
+def extreme_specs(parameters: Sequence[str] = ALL_PARAMETERS, pressure_direction: str = "min") -> list[tuple[str, str, str, str]]:
+    """``(alias, parameter, source column, direction)`` per parameter;
+    rainfall has the direction ``"rain"``."""
     specs = dict(PARAMETERS)
     specs["Minimum Pressure"] = ("pressure_min", pressure_direction)
-    sources = sorted({specs[p][0] for p in parameters if p in specs} | {"precipitation_total"})
-    rows = measurements.select("station_id", OBS_TIME, *sources).withColumn("obs_day", local_date())
-    aggs = []
-    names = {}
+    out = []
     for i, p in enumerate(parameters):
-        alias = f"p{i}"
-        names[alias] = p
         if p == RAINFALL:
-            aggs.append(
-                F.struct(F.max("precipitation_total").alias("value"), F.max(OBS_TIME).alias("time")).alias(alias)
-            )
+            out.append((f"p{i}", p, "precipitation_total", "rain"))
         else:
             col, direction = specs[p]
+            out.append((f"p{i}", p, col, direction))
+    return out
+
+
+def daily_extremes_wide(rows: DataFrame, specs: list[tuple[str, str, str, str]]) -> DataFrame:
+    """One row per station and ``obs_day`` with a ``struct(value, time)``
+    column per parameter, from one grouping."""
+    aggs = []
+    for alias, _, col, direction in specs:
+        if direction == "rain":
+            aggs.append(F.struct(F.max(col).alias("value"), F.max(OBS_TIME).alias("time")).alias(alias))
+        else:
             aggs.append(extreme_of(col, direction).alias(alias))
-    wide = rows.groupBy("station_id", "obs_day").agg(*aggs)
-    stacked = wide.unpivot(["station_id", "obs_day"], list(names), "__param", "__e")
-    param = F.create_map(*[x for a, p in names.items() for x in (F.lit(a), F.lit(p))])[F.col("__param")]
+    return rows.groupBy("station_id", "obs_day").agg(*aggs)
+
+
+def merge_daily_extremes_wide(wide: DataFrame, specs: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Combine several wide rows of one station-day (say, an old state and a
+    new batch) into one. Merging is idempotent: merging a row twice changes
+    nothing."""
+    aggs = []
+    for alias, _, _, direction in specs:
+        v, t = F.col(f"{alias}.value"), F.col(f"{alias}.time")
+        if direction == "rain":
+            aggs.append(F.struct(F.max(v).alias("value"), F.max(t).alias("time")).alias(alias))
+        else:
+            aggs.append(extreme_of(v, direction, t).alias(alias))
+    return wide.groupBy("station_id", "obs_day").agg(*aggs)
+
+
+def daily_extremes_long(wide: DataFrame, specs: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Unpivot the wide rows into one row per parameter; a parameter with no
+    value that day has no row, except rainfall."""
+    stacked = wide.unpivot(["station_id", "obs_day"], [a for a, *_ in specs], "__param", "__e")
+    param = F.create_map(*[x for a, p, *_ in specs for x in (F.lit(a), F.lit(p))])[F.col("__param")]
     long = stacked.select(
         "station_id",
         "obs_day",
@@ -100,6 +117,25 @@ def daily_extremes(
     return long.where((F.col("parameter") == RAINFALL) | F.col("recorded_data").isNotNull())
 
 
+def extreme_rows(measurements: DataFrame, specs: list[tuple[str, str, str, str]]) -> DataFrame:
+    sources = sorted({col for _, _, col, _ in specs})
+    return measurements.select("station_id", OBS_TIME, *sources).withColumn("obs_day", local_date())
+
+
+def daily_extremes(
+    measurements: DataFrame,
+    parameters: Sequence[str] = ALL_PARAMETERS,
+    pressure_direction: str = "min",
+) -> DataFrame:
+    """Long-form daily extremes: one row per station, day and parameter.
+
+    ``pressure_direction="max"`` reproduces the original analysis, whose
+    "Minimum Pressure" row held the day's highest minimum pressure.
+    """
+    specs = extreme_specs(parameters, pressure_direction)
+    return daily_extremes_long(daily_extremes_wide(extreme_rows(measurements, specs), specs), specs)
+
+
 def storm_extremes(measurements: DataFrame, start: str | dt.datetime = STORM_START, end: str | dt.datetime = STORM_END,
                    parameters: Sequence[str] = ALL_PARAMETERS, pressure_direction: str = "min") -> DataFrame:
     """Daily extremes of every station between two wall-clock times (both

@@ -53,6 +53,12 @@ def direction_frequency(
     """
     rows = _kept_rows(measurements, days, ids).withColumn(bin_col, bin_expr)
     counts = direction_counts(rows, ["station_id"], DATE_COL, bin_col)
+    return frequency_from_counts(counts, labels, bin_col, by_label)
+
+
+def frequency_from_counts(counts: DataFrame, labels: DataFrame, bin_col: str, by_label: bool = False) -> DataFrame:
+    """Totals and percentages from per-station ``occurrence`` counts by
+    ``obs_date_local`` and ``bin_col``, with labels attached or pooled."""
     counts = with_neighborhood(counts, labels)
     if by_label:
         keys = ["cleaned_neighborhood"]
