@@ -112,8 +112,9 @@ def plan_history_exports(plans: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per fetch plan, the canonical rows of its requested days: for each day,
     the items of the latest accepted landing (by fetch time, then source),
     numbered per plan by date and item position. Overlapping plans repeat rows."""
-    status = history_landing_status(payloads).where(F.col("accepted") & F.col("station_id").isNotNull())
-    latest = status.groupBy("station_id", "request_date").agg(F.max(F.struct("fetched_at", "source")).alias("__best"))
+    status = history_landing_status(payloads).where(F.col("station_id").isNotNull())
+    best = F.max(F.when(F.col("accepted"), F.struct("fetched_at", "source")))
+    latest = status.groupBy("station_id", "request_date").agg(best.alias("__best")).where(F.col("__best").isNotNull())
     latest = latest.select(
         F.col("station_id").alias("__req_station"), "request_date",
         F.col("__best.fetched_at").alias("fetched_at"), F.col("__best.source").alias("source"),

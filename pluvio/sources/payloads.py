@@ -40,7 +40,8 @@ def _judgement(body: str | Column = "body") -> tuple[Column, Column]:
     b = F.col(body) if isinstance(body, str) else body
     blank = b.isNull() | b.rlike(r"^\s*$")
     parsed = F.try_parse_json(b)
-    ends_well = F.regexp_replace(b, r"\s+$", "").rlike(r'[\]}"el0-9]$')
+    last = F.substring(F.rtrim(b, F.lit(" \t\r\n")), -1, 1)
+    ends_well = last.isin("}", "]", '"', "e", "l", *"0123456789")
     is_json = parsed.isNotNull() & ends_well
     obs_type = F.schema_of_variant(F.variant_get(parsed, "$.observations", "variant"))
     has_array = F.coalesce(obs_type.startswith("ARRAY"), F.lit(False))
@@ -93,9 +94,17 @@ def current_path_parts(source: str | Column = "source") -> dict[str, Column]:
     }
 
 
-def _items(accepted: DataFrame, body_schema) -> DataFrame:
-    parsed = accepted.withColumn("__obs", F.from_json("body", body_schema).getField("observations"))
-    return parsed.select("*", F.posexplode("__obs").alias("item_index", "__item")).drop("__obs", "body")
+def _items(payloads: DataFrame, body_schema) -> DataFrame:
+    """One row per array item of the accepted landings.
+
+    Acceptance is folded into the generator input rather than applied as a
+    filter before it, so the optimizer keeps the parsing where the rows are
+    (after any redistribution) instead of moving a parsing filter into the
+    scan; rows of rejected or empty landings are dropped after the generator.
+    """
+    obs = F.when(rejection_reason().isNull(), F.from_json("body", body_schema).getField("observations"))
+    exploded = payloads.select("source", "fetched_at", F.posexplode_outer(obs).alias("item_index", "__item"))
+    return exploded.where(F.col("item_index").isNotNull())
 
 
 def _flat_columns(top: dict[str, str], metric: dict[str, str]) -> list[Column]:
@@ -124,7 +133,7 @@ def flatten_history(payloads: DataFrame) -> DataFrame:
     position), the 35 canonical observation columns, then ``tz`` and
     ``epoch``. A source landed twice contributes both landings.
     """
-    items = _items(accepted_landings(payloads).select("source", "fetched_at", "body"), S.HISTORY_BODY_SCHEMA)
+    items = _items(payloads, S.HISTORY_BODY_SCHEMA)
     return items.select(
         "source",
         "fetched_at",
@@ -138,7 +147,7 @@ def flatten_history(payloads: DataFrame) -> DataFrame:
 def flatten_current(payloads: DataFrame) -> DataFrame:
     """One typed row per item of every accepted current-conditions landing,
     with ``source``, ``fetched_at`` and ``item_index`` as lineage."""
-    items = _items(accepted_landings(payloads).select("source", "fetched_at", "body"), S.CURRENT_BODY_SCHEMA)
+    items = _items(payloads, S.CURRENT_BODY_SCHEMA)
     return items.select(
         "source",
         "fetched_at",

@@ -31,12 +31,25 @@ def read_monthly_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "monthly_normals").withColumn("month", F.col("month").cast("int"))
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions.
+
+    Payload bodies are large and parsing them costs far more per byte than
+    moving them, so a table stored in a few large files is redistributed
+    round-robin before parsing; a scan that is already wide is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_history_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "history_payloads")
+    return spread_for_parsing(read_table(spark, tables_dir, "history_payloads"))
 
 
 def read_current_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "current_payloads")
+    return spread_for_parsing(read_table(spark, tables_dir, "current_payloads"))
 
 
 def read_fetch_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
