@@ -154,7 +154,14 @@ def upsert_measurements(target: DataFrame, payloads: DataFrame) -> DataFrame:
     latest = incoming.groupBy("station_id", "obs_time_utc").agg(pick)
     latest = latest.select(*[F.col(f"__r.{c}").alias(c) for c in S.CANONICAL_COLUMNS])
     key = ["station_id", "obs_time_utc"]
-    target_keys = target.where(F.col("obs_time_utc").isNotNull()).groupBy(*key).agg(F.min("id").alias("__old_id"))
+    # Only target rows whose key is incoming matter for the replaced ids, so
+    # the grouping runs on the semi-join of the target with the incoming keys.
+    target_keys = (
+        target.where(F.col("obs_time_utc").isNotNull())
+        .join(latest.select(*key), key, "left_semi")
+        .groupBy(*key)
+        .agg(F.min("id").alias("__old_id"))
+    )
     kept = target.join(latest.select(*key), key, "left_anti")
     merged = latest.join(target_keys, key, "left")
     top = target.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
