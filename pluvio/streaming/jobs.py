@@ -19,7 +19,7 @@ restarting a job with the same root resumes where it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -179,24 +179,81 @@ class DailyExtremesStream(_Job):
 
 
 class RainLabelStream(_Job):
-    """Rain labels over every observation received so far.
-
-    State: the received rows, one folder per batch. Labels depend on each
-    row's neighbors in station time order, so they are derived from the whole
-    row set when read; a late or back-filled row therefore revises the labels
-    of the rows around it.
+    """Rain labels kept current as observations arrive, late ones included.
+
+    A row's labels depend on the row before it and the six after it in its
+    station's time order. A batch can therefore only change labels in the
+    station-days it touches, the six non-empty days before each of them and
+    the one after. Per batch the job:
+
+    1. appends the batch's rows to a row log partitioned by local date;
+    2. merges per station-day row counts (the chunk table, one row per
+       station-day) and numbers each station's days in order;
+    3. relabels the affected days from their rows plus one more day on each
+       side for context (six after, one before), read from the row log by
+       date partition;
+    4. appends the new labels of the affected days as a revision.
+
+    The current labels are each row's newest revision.
     """
 
+    CONTEXT_BEFORE = 6
+    CONTEXT_AFTER = 1
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.MEASUREMENTS_SCHEMA.fields)
-        self.rows = BatchLog(spark, f"{self.root}/state/rows", ddl)
+        fields = [f for f in S.MEASUREMENTS_SCHEMA.fields]
+        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
+        self.rows = BatchLog(spark, f"{self.root}/state/rows", f"{ddl}, obs_date DATE", partition_by=["obs_date"])
+        self.days = VersionedTable(spark, f"{self.root}/state/days", "station_id STRING, obs_date DATE, n BIGINT")
+        label_ddl = ", ".join(
+            f"{f.name} {f.dataType.simpleString()}" for f in rain_training_set(self.spark.createDataFrame([], ddl)).schema.fields
+        )
+        self.revisions = BatchLog(spark, f"{self.root}/state/labels", label_ddl)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.rows.write(batch, batch_id)
+        fresh = batch.withColumn("obs_date", local_date()).persist()
+        try:
+            self.rows.write(fresh, batch_id)
+            touched = fresh.groupBy("station_id", "obs_date").agg(F.count(F.lit(1)).alias("n"))
+            days = (
+                self.days.before(batch_id)
+                .unionByName(touched)
+                .groupBy("station_id", "obs_date")
+                .agg(F.sum("n").cast("long").alias("n"))
+            )
+            self.days.write(days, batch_id)
+            numbered = self.days.latest().withColumn(
+                "k", F.row_number().over(Window.partitionBy("station_id").orderBy("obs_date"))
+            )
+            hit = numbered.join(touched.select("station_id", "obs_date"), ["station_id", "obs_date"], "left_semi")
+            reach_back = self.CONTEXT_BEFORE
+            affected_k = hit.select(
+                "station_id",
+                F.explode(F.sequence(F.col("k") - reach_back, F.col("k") + self.CONTEXT_AFTER)).alias("k"),
+            ).distinct()
+            context_k = affected_k.select(
+                "station_id",
+                F.explode(F.sequence(F.col("k") - self.CONTEXT_AFTER, F.col("k") + reach_back)).alias("k"),
+            ).distinct()
+            affected = numbered.join(affected_k, ["station_id", "k"], "left_semi").select("station_id", "obs_date")
+            context = numbered.join(context_k, ["station_id", "k"], "left_semi").select("station_id", "obs_date")
+            rows = self.rows.read().join(F.broadcast(context.select("obs_date").distinct()), "obs_date", "left_semi")
+            rows = rows.join(context, ["station_id", "obs_date"], "left_semi").drop("obs_date")
+            relabelled = rain_training_set(rows)
+            relabelled = relabelled.join(
+                affected.withColumnRenamed("obs_date", "date"), ["station_id", "date"], "left_semi"
+            )
+            self.revisions.write(relabelled, batch_id)
+        finally:
+            fresh.unpersist()
 
     def result(self) -> DataFrame:
-        return rain_training_set(self.rows.read())
+        revisions = self.revisions.read(with_batch=True)
+        cols = [c for c in revisions.columns if c not in ("id", "batch")]
+        newest = revisions.groupBy("id").agg(F.max(F.struct("batch", *cols)).alias("__r"))
+        out = newest.select("id", *[F.col(f"__r.{c}").alias(c) for c in cols])
+        return out.select(*rain_training_set(self.spark.createDataFrame([], S.MEASUREMENTS_SCHEMA)).columns)
 
 
 class CurrentSnapshotStream(_Job):

@@ -87,19 +87,32 @@ class VersionedTable:
 
 
 class BatchLog:
-    """An append-only table with one folder of rows per micro-batch."""
+    """An append-only table with one folder of rows per micro-batch.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    ``schema`` names the data columns. With ``partition_by`` each batch folder
+    is partitioned by those columns (which must end ``schema``), so readers
+    that filter on them read only the matching folders. ``read`` can add the
+    batch id as a ``batch`` column.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, partition_by: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = list(partition_by or [])
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{_PREFIX}{batch_id}")
+        writer = df.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.root}/{_PREFIX}{batch_id}")
 
-    def read(self) -> DataFrame:
+    def read(self, with_batch: bool = False) -> DataFrame:
         done = complete_batches(self.spark, self.root)
+        full = f"{self.schema}, batch INT"
         if not done:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/{_PREFIX}{b}" for b in done]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            out = self.spark.createDataFrame([], full)
+        else:
+            paths = [f"{self.root}/{_PREFIX}{b}" for b in done]
+            out = self.spark.read.schema(full).option("basePath", self.root).parquet(*paths)
+        return out if with_batch else out.drop("batch")
