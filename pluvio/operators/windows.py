@@ -55,12 +55,9 @@ def with_neighbors(
     leads = dict(leads or {})
     if not chunks:
         w = Window.partitionBy(*partition_by).orderBy(*order_by)
-        out = df
-        for name, (src, k) in lags.items():
-            out = out.withColumn(name, F.lag(src, k).over(w))
-        for name, (src, k) in leads.items():
-            out = out.withColumn(name, F.lead(src, k).over(w))
-        return out
+        cols = {name: F.lag(src, k).over(w) for name, (src, k) in lags.items()}
+        cols.update({name: F.lead(src, k).over(w) for name, (src, k) in leads.items()})
+        return df.withColumns(cols)
 
     p = f"__nb{_depth}_"
     chunk, rn, cnt = f"{p}chunk", f"{p}rn", f"{p}cnt"
@@ -72,13 +69,10 @@ def with_neighbors(
 
     d = df.withColumn(chunk, chunks[0])
     w_chunk = Window.partitionBy(*chunk_key).orderBy(*order_by)
-    d = d.withColumn(rn, F.row_number().over(w_chunk)).withColumn(
-        cnt, F.count(F.lit(1)).over(Window.partitionBy(*chunk_key))
-    )
-    for name, (src, k) in lags.items():
-        d = d.withColumn(f"{p}in_{name}", F.lag(src, k).over(w_chunk))
-    for name, (src, k) in leads.items():
-        d = d.withColumn(f"{p}in_{name}", F.lead(src, k).over(w_chunk))
+    inside = {rn: F.row_number().over(w_chunk), cnt: F.count(F.lit(1)).over(Window.partitionBy(*chunk_key))}
+    inside.update({f"{p}in_{name}": F.lag(src, k).over(w_chunk) for name, (src, k) in lags.items()})
+    inside.update({f"{p}in_{name}": F.lead(src, k).over(w_chunk) for name, (src, k) in leads.items()})
+    d = d.withColumns(inside)
 
     # Border rows: the first max_lead and last max_lag rows of every chunk.
     # The rows after a chunk's last row, in border order, are exactly the rows
@@ -108,12 +102,14 @@ def with_neighbors(
     per_chunk = borders.groupBy(*chunk_key).agg(*aggs)
 
     out = _join_on(d, per_chunk, chunk_key, "left")
+    stitched = {}
     for name, (src, k) in lags.items():
         outside = F.get(F.col(f"{p}before"), F.lit(k) - F.col(rn)).getField(src)
-        out = out.withColumn(name, F.when(F.col(rn) - k >= 1, F.col(f"{p}in_{name}")).otherwise(outside))
+        stitched[name] = F.when(F.col(rn) - k >= 1, F.col(f"{p}in_{name}")).otherwise(outside)
     for name, (src, k) in leads.items():
         outside = F.get(F.col(f"{p}after"), F.col(rn) + k - F.col(cnt) - 1).getField(src)
-        out = out.withColumn(name, F.when(F.col(rn) + k <= F.col(cnt), F.col(f"{p}in_{name}")).otherwise(outside))
+        stitched[name] = F.when(F.col(rn) + k <= F.col(cnt), F.col(f"{p}in_{name}")).otherwise(outside)
+    out = out.withColumns(stitched)
     return out.drop(*[c for c in out.columns if c.startswith(p)])
 
 
