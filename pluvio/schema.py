@@ -112,9 +112,9 @@ CURRENT_COLUMNS: list[str] = [
 def _payload_item_schema(top: dict[str, str], metric: dict[str, str], extra: list[T.StructField]) -> T.StructType:
     """JSON schema of one observation item.
 
-    Times are read as text and parsed afterwards with explicit formats; every
-    other value is read with its final type, so a value of the wrong JSON type
-    becomes null instead of failing the landing.
+    Times are read as text and converted afterwards (unparseable text becomes
+    null); every other value is read with its final type, so a value of the
+    wrong JSON type becomes null instead of failing the landing.
     """
     fields = []
     for field, column in top.items():
@@ -148,8 +148,33 @@ PAYLOAD_SCHEMA = T.StructType(
     ]
 )
 
-# Formats of the time text inside payloads and landing paths.
-UTC_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
-LOCAL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Formats of the dates and times inside landing paths.
 REQUEST_DATE_FORMAT = "yyyyMMdd"
 FETCH_TIME_FORMAT = "yyyyMMdd_HHmmss"
+
+
+def canonical_columns(df):
+    """Rename payload field names (``stationID``, ``metric.tempAvg`` ...) to the
+    canonical observation columns and cast them to their types.
+
+    Names that are absent are ignored and other columns pass through
+    unchanged, so the function suits any flattened frame of history items.
+    """
+    from pyspark.sql import functions as F
+
+    renames = {**HISTORY_TOP_LEVEL_RENAMES, **{f"metric.{k}": v for k, v in HISTORY_METRIC_RENAMES.items()}}
+    out = []
+    for c in df.columns:
+        if c in renames:
+            target = renames[c]
+            col = F.col(f"`{c}`")
+            if target == "obs_time_utc":
+                col = col.cast("string").try_cast("timestamp")
+            elif target == "obs_time_local":
+                col = col.cast("string").try_cast("timestamp_ntz")
+            else:
+                col = col.try_cast(_column_type(target))
+            out.append(col.alias(target))
+        else:
+            out.append(F.col(f"`{c}`"))
+    return df.select(*out)
