@@ -19,8 +19,11 @@ value of the wrong type becomes null without losing the rest of the item.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pluvio import schema as S
 
@@ -126,14 +129,24 @@ def accepted_landings(payloads: DataFrame) -> DataFrame:
     return payloads.where(rejection_reason().isNull())
 
 
-def flatten_history(payloads: DataFrame) -> DataFrame:
+def _with_extra(body_schema: T.StructType, extra_fields: Sequence[str]) -> T.StructType:
+    if not extra_fields:
+        return body_schema
+    item = body_schema["observations"].dataType.elementType
+    known = set(item.fieldNames())
+    fields = list(item.fields) + [T.StructField(f, T.StringType()) for f in extra_fields if f not in known]
+    return T.StructType([T.StructField("observations", T.ArrayType(T.StructType(fields)))])
+
+
+def flatten_history(payloads: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """One row per observation item of every accepted history landing.
 
     Columns: ``source``, ``fetched_at``, ``item_index`` (0-based array
-    position), the 35 canonical observation columns, then ``tz`` and
-    ``epoch``. A source landed twice contributes both landings.
+    position), the 35 canonical observation columns, ``tz`` and ``epoch``,
+    then any ``extra_fields`` (further top-level item fields, as text). A
+    source landed twice contributes both landings.
     """
-    items = _items(payloads, S.HISTORY_BODY_SCHEMA)
+    items = _items(payloads, _with_extra(S.HISTORY_BODY_SCHEMA, extra_fields))
     return items.select(
         "source",
         "fetched_at",
@@ -141,18 +154,22 @@ def flatten_history(payloads: DataFrame) -> DataFrame:
         *_flat_columns(S.HISTORY_TOP_LEVEL_RENAMES, S.HISTORY_METRIC_RENAMES),
         F.col("__item.tz").alias("tz"),
         F.col("__item.epoch").alias("epoch"),
+        *[F.col(f"__item.{f}").alias(f) for f in extra_fields if f not in ("tz", "epoch")],
     )
 
 
-def flatten_current(payloads: DataFrame) -> DataFrame:
+def flatten_current(payloads: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """One typed row per item of every accepted current-conditions landing,
-    with ``source``, ``fetched_at`` and ``item_index`` as lineage."""
-    items = _items(payloads, S.CURRENT_BODY_SCHEMA)
+    with ``source``, ``fetched_at`` and ``item_index`` as lineage, then any
+    ``extra_fields`` as text."""
+    items = _items(payloads, _with_extra(S.CURRENT_BODY_SCHEMA, extra_fields))
+    known = set(S.CURRENT_TOP_LEVEL_RENAMES)
     return items.select(
         "source",
         "fetched_at",
         F.col("item_index").cast("int").alias("item_index"),
         *_flat_columns(S.CURRENT_TOP_LEVEL_RENAMES, S.CURRENT_METRIC_RENAMES),
+        *[F.col(f"__item.{f}").alias(f) for f in extra_fields if f not in known],
     )
 
 

@@ -226,3 +226,12 @@ def test_landing_paths(spark):
     cp = P.current_path_parts()
     (r,) = cur.select(cp["station_id"].alias("s"), cp["fetch_time_local"].alias("t")).collect()
     assert r.s == "IA1" and r.t == dt.datetime(2023, 9, 28, 5, 16, 23)
+
+
+def test_flatten_keeps_extra_fields(spark):
+    # Made-up current-conditions body with one field beyond the fixed schema.
+    body = '{"observations":[{"stationID":"IA1","lat":14.4,"lon":121.0,"realtimeFrequency":5,"metric":{"precipTotal":12.5}}]}'
+    df = spark.createDataFrame([("landing/current/IA1/20230928_051623.json", dt.datetime(2023, 9, 28), body)],
+                               "source STRING, fetched_at TIMESTAMP, body STRING")
+    (r,) = P.flatten_current(df, extra_fields=["realtimeFrequency"]).collect()
+    assert r.realtimeFrequency == "5" and r.precipitation_total == 12.5 and r.latitude == 14.4
