@@ -4,11 +4,15 @@ Each job reads a stream of landed files (observations in load order, or
 landed payloads in any order), and a ``foreachBatch`` sink merges every
 micro-batch into state kept under the job's folder:
 
-- observation reports keep small mergeable state (per-day counts, windowed
-  rows, per-day extremes, per-station anchors) in ``VersionedTable`` form, so
-  a batch replayed after a failure rebuilds exactly the same version;
+- mergeable state (per-day counts, windowed rows, per-day extremes,
+  per-station anchors, latest snapshots) is a ``CompactingLog``: each batch
+  appends only its own combined rows, and every few batches the parts are
+  merged into a new base version;
 - append-only outputs keep one ``BatchLog`` folder per batch.
 
+Every write is named by the batch id and overwritten on replay, so a batch
+replayed after a failure leaves exactly the same state.
+
 Within a batch all work is ordinary DataFrame work: aggregates combine inside
 map tasks before shuffling, and no state is held per station in one task.
 The streaming checkpoint (offsets and commits) lives in ``<root>/checkpoint``;
@@ -34,7 +38,7 @@ from pluvio.plans.labels import rain_training_set
 from pluvio.plans.temperature import daily_temperature_report
 from pluvio.plans.wind import DATE_COL, frequency_from_counts
 from pluvio.sources.payloads import flatten_current, flatten_history, rejected_history_payloads
-from pluvio.streaming.state import BatchLog, VersionedTable
+from pluvio.streaming.state import BatchLog, CompactingLog, VersionedTable
 
 
 def measurement_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -80,45 +84,54 @@ class WindRoseStream(_Job):
     """The per-station wind rose over each station's last ``days`` days.
 
     State: per-station anchor dates (max-merged) and per station-day-bin
-    counts of kept rows (sum-merged). Counts of days that fall out of a
-    station's window as its anchor advances are dropped, and late rows for
-    such days are dropped on arrival.
+    counts of kept rows (sum-merged), each a ``CompactingLog``: a batch
+    appends only its own anchors and counts. Compaction drops the counts of
+    days that have fallen out of their station's window as its anchor
+    advanced; the result applies the same window, so late rows for such days
+    never count.
     """
 
-    def __init__(self, spark: SparkSession, root: str, labels: DataFrame, days: int = 56):
+    def __init__(self, spark: SparkSession, root: str, labels: DataFrame, days: int = 56, compact_every: int = 10):
         super().__init__(spark, root)
         self.labels = labels
         self.days = days
-        self.anchors = VersionedTable(spark, f"{self.root}/state/anchors", "station_id STRING, latest_date DATE")
-        self.counts = VersionedTable(
+        self.anchors = CompactingLog(spark, f"{self.root}/state/anchors", "station_id STRING, latest_date DATE",
+                                     compact_every)
+        self.counts = CompactingLog(
             spark,
             f"{self.root}/state/counts",
             "station_id STRING, obs_date_local DATE, avg_wind_dir_bin BIGINT, occurrence BIGINT",
+            compact_every,
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        anchors = (
-            self.anchors.before(batch_id)
-            .unionByName(latest_dates(batch))
-            .groupBy("station_id")
-            .agg(F.max("latest_date").alias("latest_date"))
-        )
-        kept = non_calm(qc_passed(batch)).withColumn(DATE_COL, local_date()).withColumn(
-            "avg_wind_dir_bin", direction_bin()
-        )
-        fresh = direction_counts(kept, ["station_id"], DATE_COL, "avg_wind_dir_bin")
-        counts = (
-            self.counts.before(batch_id)
-            .unionByName(fresh)
-            .groupBy("station_id", DATE_COL, "avg_wind_dir_bin")
-            .agg(F.sum("occurrence").cast("long").alias("occurrence"))
+    @staticmethod
+    def _anchors(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("station_id").agg(F.max("latest_date").alias("latest_date"))
+
+    def _counts(self, parts: DataFrame, anchors: DataFrame) -> DataFrame:
+        summed = parts.groupBy("station_id", DATE_COL, "avg_wind_dir_bin").agg(
+            F.sum("occurrence").cast("long").alias("occurrence")
         )
-        counts = in_trailing_window(counts, anchors, self.days, DATE_COL).drop("latest_date")
-        self.anchors.write(anchors, batch_id)
-        self.counts.write(counts, batch_id)
+        return in_trailing_window(summed, anchors, self.days, DATE_COL).drop("latest_date")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            kept = non_calm(qc_passed(batch)).withColumn(DATE_COL, local_date()).withColumn(
+                "avg_wind_dir_bin", direction_bin()
+            )
+            self.anchors.append(latest_dates(batch), batch_id)
+            self.counts.append(direction_counts(kept, ["station_id"], DATE_COL, "avg_wind_dir_bin"), batch_id)
+        finally:
+            batch.unpersist()
+        if self.counts.due(batch_id):
+            anchors = self._anchors(self.anchors.read(through=batch_id))
+            self.anchors.compact(anchors, batch_id)
+            self.counts.compact(self._counts(self.counts.read(through=batch_id), anchors), batch_id)
 
     def result(self) -> DataFrame:
-        return frequency_from_counts(self.counts.latest(), self.labels, "avg_wind_dir_bin")
+        counts = self._counts(self.counts.read(), self._anchors(self.anchors.read()))
+        return frequency_from_counts(counts, self.labels, "avg_wind_dir_bin")
 
 
 _TEMPERATURE_ROWS = ["station_id", OBS_TIME, "qc_status", "temperature_avg", "heat_index_avg", "wind_chill_avg",
@@ -128,54 +141,63 @@ _TEMPERATURE_ROWS = ["station_id", OBS_TIME, "qc_status", "temperature_avg", "he
 class DailyTemperatureStream(_Job):
     """The daily temperature report over each station's last ``days`` days.
 
-    State: the raw readings inside each station's window. The row holding a
-    station's latest time is always inside its window, so the anchor can be
-    recomputed from the state, and the report over the state equals the report
-    over all rows. Rows of days leaving the window are dropped; late rows
-    inside the window revise their day.
+    State: the raw readings, as a ``CompactingLog`` to which each batch
+    appends its own rows; compaction keeps only rows inside their station's
+    window. The row holding a station's latest time is always inside its
+    window, so the anchors follow from the state itself, and the report over
+    the state equals the report over all rows: late rows inside the window
+    revise their day, rows of days that left the window drop out.
     """
 
     def __init__(self, spark: SparkSession, root: str, stations: DataFrame, labels: DataFrame, normals: DataFrame,
-                 days: int = 28):
+                 days: int = 28, compact_every: int = 10):
         super().__init__(spark, root)
         self.stations, self.labels, self.normals, self.days = stations, labels, normals, days
-        self.rows = VersionedTable(
+        self.rows = CompactingLog(
             spark,
             f"{self.root}/state/rows",
             "station_id STRING, obs_time_local TIMESTAMP_NTZ, qc_status INT, temperature_avg DOUBLE, "
             "heat_index_avg DOUBLE, wind_chill_avg DOUBLE, wind_direction_avg DOUBLE",
+            compact_every,
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.rows.before(batch_id).unionByName(batch.select(*_TEMPERATURE_ROWS))
+    def _in_window(self, rows: DataFrame) -> DataFrame:
         dated = rows.withColumn("__day", local_date())
-        kept = in_trailing_window(dated, latest_dates(rows), self.days, "__day").select(*_TEMPERATURE_ROWS)
-        self.rows.write(kept, batch_id)
+        return in_trailing_window(dated, latest_dates(rows), self.days, "__day").select(*_TEMPERATURE_ROWS)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.rows.append(batch.select(*_TEMPERATURE_ROWS), batch_id)
+        if self.rows.due(batch_id):
+            self.rows.compact(self._in_window(self.rows.read(through=batch_id)), batch_id)
 
     def result(self) -> DataFrame:
-        return daily_temperature_report(self.rows.latest(), self.stations, self.labels, self.normals, self.days)
+        return daily_temperature_report(self.rows.read(), self.stations, self.labels, self.normals, self.days)
 
 
 class DailyExtremesStream(_Job):
     """Daily rainfall and extremes with their times over the whole history.
 
-    State: one wide row per station-day of ``struct(value, time)`` extremes.
-    Merging is a min/max, so a late row updates its day wherever it falls.
+    State: wide rows of ``struct(value, time)`` extremes per station-day, as
+    a ``CompactingLog``: each batch appends its own per-day extremes, and
+    merging (a min/max per parameter, idempotent) folds them into the base
+    every few batches, so a late row updates its day wherever it falls.
     """
 
-    def __init__(self, spark: SparkSession, root: str, parameters=X.ALL_PARAMETERS, pressure_direction: str = "min"):
+    def __init__(self, spark: SparkSession, root: str, parameters=X.ALL_PARAMETERS, pressure_direction: str = "min",
+                 compact_every: int = 10):
         super().__init__(spark, root)
         self.specs = X.extreme_specs(parameters, pressure_direction)
         fields = ", ".join(f"{a} STRUCT<value: DOUBLE, time: TIMESTAMP_NTZ>" for a, *_ in self.specs)
-        self.wide = VersionedTable(spark, f"{self.root}/state/daily", f"station_id STRING, obs_day DATE, {fields}")
+        self.wide = CompactingLog(spark, f"{self.root}/state/daily", f"station_id STRING, obs_day DATE, {fields}",
+                                  compact_every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = X.daily_extremes_wide(X.extreme_rows(batch, self.specs), self.specs)
-        merged = X.merge_daily_extremes_wide(self.wide.before(batch_id).unionByName(fresh), self.specs)
-        self.wide.write(merged, batch_id)
+        self.wide.append(X.daily_extremes_wide(X.extreme_rows(batch, self.specs), self.specs), batch_id)
+        if self.wide.due(batch_id):
+            self.wide.compact(X.merge_daily_extremes_wide(self.wide.read(through=batch_id), self.specs), batch_id)
 
     def result(self) -> DataFrame:
-        return X.daily_extremes_long(self.wide.latest(), self.specs)
+        return X.daily_extremes_long(X.merge_daily_extremes_wide(self.wide.read(), self.specs), self.specs)
 
 
 class RainLabelStream(_Job):
@@ -259,26 +281,28 @@ class RainLabelStream(_Job):
 class CurrentSnapshotStream(_Job):
     """Each station's latest current-conditions snapshot, as map points.
 
-    State: one ordering struct per station (max-merged), so a landing with an
-    older fetch time never replaces a newer snapshot, whatever order landings
-    arrive in.
+    State: per-station ordering structs, as a ``CompactingLog`` merged by
+    ``max``, so a landing with an older fetch time never replaces a newer
+    snapshot, whatever order landings arrive in.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 10):
         super().__init__(spark, root)
-        self.best = VersionedTable(
+        self.best = CompactingLog(
             spark,
             f"{self.root}/state/latest",
             "station_id STRING, snapshot STRUCT<fetched_at: TIMESTAMP, obs_time_utc: TIMESTAMP, source: STRING, "
             "item_index: INT, latitude: DOUBLE, longitude: DOUBLE, precipitation_total: DOUBLE>",
+            compact_every,
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = best_snapshots(snapshot_candidates(flatten_current(batch)))
-        self.best.write(best_snapshots(self.best.before(batch_id).unionByName(fresh)), batch_id)
+        self.best.append(best_snapshots(snapshot_candidates(flatten_current(batch))), batch_id)
+        if self.best.due(batch_id):
+            self.best.compact(best_snapshots(self.best.read(through=batch_id)), batch_id)
 
     def result(self) -> DataFrame:
-        return snapshot_points(self.best.latest()).select(*MAP_COLUMNS)
+        return snapshot_points(best_snapshots(self.best.read())).select(*MAP_COLUMNS)
 
 
 class HistoryIngestStream(_Job):

@@ -107,8 +107,12 @@ class BatchLog:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.root}/{_PREFIX}{batch_id}")
 
-    def read(self, with_batch: bool = False) -> DataFrame:
-        done = complete_batches(self.spark, self.root)
+    def read(self, with_batch: bool = False, after: int | None = None, through: int | None = None) -> DataFrame:
+        """Rows of the complete batches with ``after < id <= through``."""
+        done = [
+            b for b in complete_batches(self.spark, self.root)
+            if (after is None or b > after) and (through is None or b <= through)
+        ]
         full = f"{self.schema}, batch INT"
         if not done:
             out = self.spark.createDataFrame([], full)
@@ -116,3 +120,48 @@ class BatchLog:
             paths = [f"{self.root}/{_PREFIX}{b}" for b in done]
             out = self.spark.read.schema(full).option("basePath", self.root).parquet(*paths)
         return out if with_batch else out.drop("batch")
+
+
+class CompactingLog:
+    """Mergeable state kept as a compacted base plus a log of batch parts.
+
+    Each micro-batch appends only its own rows (already combined within the
+    batch), so a batch costs in proportion to its size, not to the state.
+    Every ``every`` batches the base and the newer parts are merged (and,
+    with ``merge``, pruned) into a new base version. ``read`` returns the
+    newest base and the parts after it; ``merge`` applied to it gives the
+    current state. A replayed batch rewrites the same part and the same base
+    version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, every: int = 10):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.every = every
+        self.base = VersionedTable(spark, f"{self.root}/base", schema)
+        self.parts = BatchLog(spark, f"{self.root}/parts", schema)
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        self.parts.write(df, batch_id)
+
+    def due(self, batch_id: int) -> bool:
+        return self.every > 0 and (batch_id + 1) % self.every == 0
+
+    def _base_version(self, before: int | None = None) -> int | None:
+        done = complete_batches(self.spark, self.base.root)
+        if before is not None:
+            done = [b for b in done if b < before]
+        return done[-1] if done else None
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The newest base (older than ``through`` when given) and the parts after it."""
+        version = self._base_version(None if through is None else through)
+        base = self.base._empty() if version is None else self.spark.read.schema(self.base.schema).parquet(
+            self.base.path(version)
+        )
+        return base.unionByName(self.parts.read(after=version, through=through))
+
+    def compact(self, merged: DataFrame, batch_id: int) -> None:
+        """Write ``merged`` (the merge of ``read(through=batch_id)``) as the
+        base version ``batch_id``."""
+        self.base.write(merged, batch_id)

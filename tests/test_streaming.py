@@ -50,17 +50,17 @@ def test_wind_rose_stream_restart(spark, sf0001, scratch):
     first, second = m.where(F.col("id") <= bounds[0]), m.where(F.col("id") > bounds[0])
     landing = os.path.join(scratch, "landing")
     land(first, landing, 2, "id")
-    run(jobs.WindRoseStream(spark, f"{scratch}/job", lab), jobs.measurement_stream(spark, landing))
+    run(jobs.WindRoseStream(spark, f"{scratch}/job", lab, compact_every=3), jobs.measurement_stream(spark, landing))
     same(jobs.WindRoseStream(spark, f"{scratch}/job", lab).result(), wind.wind_rose(first, lab))
     land(second, landing, 2, "id")
-    restarted = jobs.WindRoseStream(spark, f"{scratch}/job", lab)
+    restarted = jobs.WindRoseStream(spark, f"{scratch}/job", lab, compact_every=3)
     run(restarted, jobs.measurement_stream(spark, landing))
     same(restarted.result(), wind.wind_rose(m, lab))
 
 
 def test_replayed_batch_gives_same_state(spark, sf0001, scratch):
     m = tables.read_measurements(spark, sf0001)
-    job = jobs.DailyExtremesStream(spark, f"{scratch}/job")
+    job = jobs.DailyExtremesStream(spark, f"{scratch}/job", compact_every=2)
     (mid,) = m.approxQuantile("id", [0.5], 0.0)
     half = m.where(F.col("id") <= mid)
     rest = m.where(F.col("id") > mid)
@@ -68,6 +68,9 @@ def test_replayed_batch_gives_same_state(spark, sf0001, scratch):
     job.process(rest, 1)
     job.process(rest, 1)
     same(job.result(), extremes.daily_extremes(m))
+    job.process(rest, 2)
+    job.process(rest, 2)
+    same(job.result(), extremes.daily_extremes(m.unionByName(rest)))
 
 
 def test_temperature_stream_drops_old_days(spark, sf0001, scratch):
@@ -76,11 +79,13 @@ def test_temperature_stream_drops_old_days(spark, sf0001, scratch):
                     tables.read_monthly_normals(spark, sf0001))
     landing = os.path.join(scratch, "landing")
     land(m, landing, 3, "id")
-    job = jobs.DailyTemperatureStream(spark, f"{scratch}/job", st, lab, nor, days=28)
+    job = jobs.DailyTemperatureStream(spark, f"{scratch}/job", st, lab, nor, days=28, compact_every=2)
     run(job, jobs.measurement_stream(spark, landing))
     same(job.result(), temperature.daily_temperature_report(m, st, lab, nor, days=28))
-    kept = job.rows.latest().select(F.to_date("obs_time_local").alias("d"), "station_id")
-    anchors = m.groupBy("station_id").agg(F.to_date(F.max("obs_time_local")).alias("a"))
+    base = job.rows.base.latest()
+    assert base.count() > 0
+    kept = base.select(F.to_date("obs_time_local").alias("d"), "station_id")
+    anchors = base.groupBy("station_id").agg(F.to_date(F.max("obs_time_local")).alias("a"))
     assert kept.join(anchors, "station_id").where(F.col("d") < F.date_sub("a", 28)).count() == 0
 
 
@@ -98,7 +103,7 @@ def test_snapshot_stream_keeps_newest(spark, sf001, scratch):
     landing = os.path.join(scratch, "landing")
     newest_first = p.orderBy(F.col("fetched_at").desc())
     land(newest_first, landing, 3, None)
-    job = jobs.CurrentSnapshotStream(spark, f"{scratch}/job")
+    job = jobs.CurrentSnapshotStream(spark, f"{scratch}/job", compact_every=2)
     run(job, jobs.payload_stream(spark, landing))
     same(job.result(), current.rainfall_map_points(p))
 
