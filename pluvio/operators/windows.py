@@ -13,18 +13,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-
-def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``cols`` with null-safe equality, keeping one copy of each key."""
-    renamed = right
-    for c in cols:
-        renamed = renamed.withColumnRenamed(c, f"__r_{c}")
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(renamed[f"__r_{c}"])
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"__r_{c}" for c in cols])
+from pyspark.sql import types as T
+
+
+def _sentinel(dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.DateType):
+        return F.lit("0001-01-01").cast("date")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit("0001-01-01 00:00:00").cast(dtype)
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    return F.lit(0).cast(dtype)
+
+
+def _keyed(df: DataFrame, cols: Sequence[str], prefix: str) -> tuple[DataFrame, list[str]]:
+    """Add never-null stand-ins for ``cols`` (value or a sentinel, plus a null
+    flag), so that windows, groupings and joins can all use plain equality on
+    the same columns. Then a join after a window on those columns needs no
+    second shuffle, and null keys still match each other exactly once."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    added, names = {}, []
+    for i, c in enumerate(cols):
+        v, n = f"{prefix}k{i}", f"{prefix}n{i}"
+        added[v] = F.coalesce(F.col(c), _sentinel(types[c]))
+        added[n] = F.col(c).isNull()
+        names += [v, n]
+    return df.withColumns(added), names
 
 
 def with_neighbors(
@@ -67,9 +83,9 @@ def with_neighbors(
     lag_srcs = sorted({src for src, _ in lags.values()})
     chunk_key = [*partition_by, chunk]
 
-    d = df.withColumn(chunk, chunks[0])
-    w_chunk = Window.partitionBy(*chunk_key).orderBy(*order_by)
-    inside = {rn: F.row_number().over(w_chunk), cnt: F.count(F.lit(1)).over(Window.partitionBy(*chunk_key))}
+    d, keys = _keyed(df.withColumn(chunk, chunks[0]), chunk_key, p)
+    w_chunk = Window.partitionBy(*keys).orderBy(*order_by)
+    inside = {rn: F.row_number().over(w_chunk), cnt: F.count(F.lit(1)).over(Window.partitionBy(*keys))}
     inside.update({f"{p}in_{name}": F.lag(src, k).over(w_chunk) for name, (src, k) in lags.items()})
     inside.update({f"{p}in_{name}": F.lead(src, k).over(w_chunk) for name, (src, k) in leads.items()})
     d = d.withColumns(inside)
@@ -83,7 +99,7 @@ def with_neighbors(
     tail = max(max_lag, 1 if max_lead else 0)
     needed = sorted(set(lead_srcs) | set(lag_srcs))
     keep = list(dict.fromkeys([*partition_by, *order_by, *needed]))
-    borders = d.where((F.col(rn) <= head) | (F.col(rn) > F.col(cnt) - tail)).select(*keep, chunk, rn, cnt)
+    borders = d.where((F.col(rn) <= head) | (F.col(rn) > F.col(cnt) - tail)).select(*keep, *keys, rn, cnt)
     border_leads = {f"{p}lead_{s}_{j}": (s, j) for s in lead_srcs for j in range(1, max_lead + 1)}
     border_lags = {f"{p}lag_{s}_{j}": (s, j) for s in lag_srcs for j in range(1, max_lag + 1)}
     borders = with_neighbors(borders, partition_by, order_by, chunks[1:], border_lags, border_leads, _depth + 1)
@@ -99,9 +115,9 @@ def with_neighbors(
             *[F.struct(*[F.col(f"{p}lag_{s}_{j}").alias(s) for s in lag_srcs]) for j in range(1, max_lag + 1)]
         )
         aggs.append(F.first(F.when(F.col(rn) == 1, before), ignorenulls=True).alias(f"{p}before"))
-    per_chunk = borders.groupBy(*chunk_key).agg(*aggs)
+    per_chunk = borders.groupBy(*keys).agg(*aggs)
 
-    out = _join_on(d, per_chunk, chunk_key, "left")
+    out = d.join(per_chunk, keys, "left")
     stitched = {}
     for name, (src, k) in lags.items():
         outside = F.get(F.col(f"{p}before"), F.lit(k) - F.col(rn)).getField(src)
@@ -133,10 +149,11 @@ def _exclusive_prefix_sum(
     chunk_cols = [c for c in coarser[-1] if c not in partition_by]
     key = [*partition_by, *chunk_cols]
     rest = [c for c in order_by if c not in key]
-    local = _exclusive_prefix_sum(df, key, rest, weight, [], "__local")
-    totals = df.groupBy(*key).agg(F.sum(weight).alias("__w"))
-    totals = _exclusive_prefix_sum(totals, partition_by, chunk_cols, "__w", coarser[:-1], "__chunk_off").drop("__w")
-    out = _join_on(local, totals, key, "left")
+    keyed, kcols = _keyed(df, key, f"__ps{len(coarser)}_")
+    local = _exclusive_prefix_sum(keyed, kcols, rest, weight, [], "__local")
+    totals = keyed.groupBy(*kcols, *key).agg(F.sum(weight).alias("__w"))
+    totals = _exclusive_prefix_sum(totals, partition_by, chunk_cols, "__w", coarser[:-1], "__chunk_off")
+    out = local.join(totals.drop(*key, "__w"), kcols, "left").drop(*kcols)
     return out.withColumn(out_col, (F.col("__local") + F.col("__chunk_off")).cast("long")).drop(
         "__local", "__chunk_off"
     )
@@ -161,11 +178,12 @@ def with_row_index(
     """
     finest = [c for c in levels[-1] if c not in partition_by]
     key = [*partition_by, *finest]
-    w = Window.partitionBy(*key).orderBy(*order_by)
-    numbered = df.withColumn("__rn", F.row_number().over(w))
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = _exclusive_prefix_sum(counts, partition_by, finest, "__n", levels[:-1], "__off").drop("__n")
-    out = _join_on(numbered, offsets, key, "left")
+    keyed, kcols = _keyed(df, key, "__ri_")
+    w = Window.partitionBy(*kcols).orderBy(*order_by)
+    numbered = keyed.withColumn("__rn", F.row_number().over(w))
+    counts = keyed.groupBy(*kcols, *key).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = _exclusive_prefix_sum(counts, partition_by, finest, "__n", levels[:-1], "__off")
+    out = numbered.join(offsets.drop(*key, "__n"), kcols, "left").drop(*kcols)
     return out.withColumn(index_col, (F.col("__off") + F.col("__rn") - 1).cast("long")).drop("__rn", "__off")
 
 

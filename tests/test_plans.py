@@ -89,4 +89,4 @@ def test_ordered_work_is_chunked(spark, sf0001, name):
     # Only the innermost border table (two border rows per station-month) is
     # ordered per whole station.
     assert len(whole_station) <= 1
-    assert any("__nb0_chunk" in s for s in specs)
+    assert any(any(c.startswith("__nb0_k") for c in s) for s in specs)
