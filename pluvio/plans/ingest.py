@@ -175,6 +175,36 @@ def upsert_measurements(target: DataFrame, payloads: DataFrame) -> DataFrame:
     return kept.select(*cols).unionByName(replaced.select(*cols)).unionByName(new_keys.select(*cols))
 
 
+def merge_into_measurements(spark: SparkSession, table_root: str, payloads: DataFrame,
+                            initial: DataFrame | None = None) -> int:
+    """Merge landed history rows into a stored observations table.
+
+    The table lives under ``table_root`` as numbered complete versions; a
+    merge reads the newest one (or ``initial`` for a new table), applies
+    ``upsert_measurements`` and writes the next version. A stop before the
+    write finishes leaves no complete version, so the next run redoes the
+    merge, and merging the same input again yields the same rows. Returns the
+    version written.
+    """
+    from pluvio.streaming.state import VersionedTable, complete_batches
+
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.MEASUREMENTS_SCHEMA.fields)
+    table = VersionedTable(spark, table_root, ddl)
+    done = complete_batches(spark, table_root)
+    current = table.latest() if done else (initial if initial is not None else table.latest())
+    version = (done[-1] + 1) if done else 0
+    table.write(upsert_measurements(current, payloads), version)
+    return version
+
+
+def read_measurements_version(spark: SparkSession, table_root: str) -> DataFrame:
+    """The newest complete version of a table written by ``merge_into_measurements``."""
+    from pluvio.streaming.state import VersionedTable
+
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.MEASUREMENTS_SCHEMA.fields)
+    return VersionedTable(spark, table_root, ddl).latest()
+
+
 def run_ingest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_history(tables.read_history_payloads(spark, tables_dir))
 

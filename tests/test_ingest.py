@@ -77,3 +77,14 @@ def test_csv_exports_round_trip(spark, sf001, scratch):
     back = spark.read.option("header", True).csv(os.path.join(scratch, "storm"))
     assert back.where(F.col("parameter") == "Minimum Pressure").count() == 0
     assert back.count() == storm.where(F.col("parameter") != "Minimum Pressure").count()
+
+
+def test_merge_into_stored_table_is_stable(spark, sf001, scratch):
+    m = tables.read_measurements(spark, sf001)
+    p = tables.read_history_payloads(spark, sf001)
+    root = os.path.join(scratch, "measurements")
+    assert ingest.merge_into_measurements(spark, root, p, initial=m) == 0
+    first = ingest.read_measurements_version(spark, root)
+    assert ingest.merge_into_measurements(spark, root, p) == 1
+    same(ingest.read_measurements_version(spark, root), first)
+    same(first, ingest.upsert_measurements(m, p))
