@@ -86,7 +86,7 @@ def test_ordered_work_is_chunked(spark, sf0001, name):
     specs = _window_partitions(plan)
     assert specs
     whole_station = [s for s in specs if s == ["station_id"]]
-    # Only the innermost border table (two border rows per station-month) is
-    # ordered per whole station.
+    # Only the border table (a few rows per station-day) is ordered per whole
+    # station.
     assert len(whole_station) <= 1
     assert any(any(c.startswith("__nb0_k") for c in s) for s in specs)
