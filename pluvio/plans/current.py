@@ -78,7 +78,7 @@ def run_watchlist_rainfall_map(spark: SparkSession, tables_dir: str) -> DataFram
     return watchlist_rainfall_map(tables.read_watchlists(spark, tables_dir), tables.read_current_payloads(spark, tables_dir))
 
 
-# Reference SQL (DuckDB): items are read with DuckDB's JSON functions and the
+# The same results stated in SQL (DuckDB), for the tests: items are read with DuckDB's JSON functions and the
 # latest snapshot is a NOT EXISTS over later snapshots.
 _SNAPSHOTS_SQL = """
 acc AS (

@@ -129,8 +129,8 @@ def daily_extremes(
 ) -> DataFrame:
     """Long-form daily extremes: one row per station, day and parameter.
 
-    ``pressure_direction="max"`` reproduces the original analysis, whose
-    "Minimum Pressure" row held the day's highest minimum pressure.
+    ``pressure_direction="max"`` gives the storm-summary variant whose
+    "Minimum Pressure" row holds the day's highest minimum pressure.
     """
     specs = extreme_specs(parameters, pressure_direction)
     return daily_extremes_long(daily_extremes_wide(extreme_rows(measurements, specs), specs), specs)
@@ -186,7 +186,7 @@ def run_storm_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storm_extremes(_measurements(spark, tables_dir))
 
 
-def run_storm_extremes_reference_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_storm_extremes_highest_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storm_extremes(_measurements(spark, tables_dir), pressure_direction="max")
 
 
@@ -194,7 +194,7 @@ def run_daily_extremes_full_history(spark: SparkSession, tables_dir: str) -> Dat
     return daily_extremes(_measurements(spark, tables_dir))
 
 
-# Reference SQL (DuckDB): each extreme's time is a correlated lookup of the
+# The same results stated in SQL (DuckDB), for the tests: each extreme's time is a correlated lookup of the
 # earliest row holding the extreme, rather than a struct aggregate.
 def _extreme_sql(column: str, agg: str, value_name: str, source: str = "measurements") -> str:
     return f"""
@@ -242,5 +242,5 @@ _STORM_SOURCE = (
     "AND TIMESTAMP '2023-08-03 23:59:59')"
 )
 STORM_EXTREMES_SQL = _long_sql(_STORM_SOURCE, "MIN")
-STORM_EXTREMES_REFERENCE_VARIANT_SQL = _long_sql(_STORM_SOURCE, "MAX")
+STORM_EXTREMES_HIGHEST_PRESSURE_SQL = _long_sql(_STORM_SOURCE, "MAX")
 DAILY_EXTREMES_FULL_HISTORY_SQL = _long_sql("measurements", "MIN")

@@ -96,7 +96,7 @@ def run_fetch_plan_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fetch_plan_coverage(tables.read_fetch_plans(spark, tables_dir), tables.read_history_payloads(spark, tables_dir))
 
 
-# Reference SQL (DuckDB). Validity uses DuckDB's own JSON parser.
+# The same results stated in SQL (DuckDB), for the tests. Validity uses DuckDB's own JSON parser.
 _JUDGED_SQL = """
 judged AS (
   SELECT source, fetched_at, body,

@@ -45,7 +45,7 @@ def run_latest_observations_preview(spark: SparkSession, tables_dir: str) -> Dat
     return latest_observations_preview(tables.read_measurements(spark, tables_dir))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB), for the tests.
 LATEST_STATION_OBSERVATION_SQL = """
 SELECT station_id, id, obs_time_local, qc_status, latitude, longitude, temperature_avg,
        precipitation_rate, precipitation_total

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the payload reports.
+"""The payload reports stated in SQL (DuckDB), for the tests.
 
 DuckDB's own JSON reader parses the bodies here, independently of Spark's, so
 these statements check the flattening, the field mapping and the lineage

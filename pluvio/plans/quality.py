@@ -99,7 +99,7 @@ def run_station_registry_audit(spark: SparkSession, tables_dir: str) -> DataFram
     return station_registry_audit(tables.read_measurements(spark, tables_dir), tables.read_stations(spark, tables_dir))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB), for the tests.
 OBSERVATION_GAPS_SQL = """
 WITH o AS (
   SELECT id, station_id, obs_time_local,

@@ -141,9 +141,9 @@ def run_daily_temperature_history(spark: SparkSession, tables_dir: str) -> DataF
     return daily_temperature_report(*_inputs(spark, tables_dir), days=None)
 
 
-# Reference SQL (DuckDB) over tables registered under their own names. It is
-# written as correlated lookups rather than the Spark plan's joins so that the
-# two are independent statements of the same result.
+# The same results stated in SQL (DuckDB) over tables registered under their own
+# names, for the tests. They are written as correlated lookups rather than the
+# Spark plan's joins, so that the two are independent statements of one result.
 STATION_LATEST_DATES_SQL = """
 SELECT station_id, CAST(MAX(obs_time_local) AS DATE) AS latest_date
 FROM measurements GROUP BY station_id

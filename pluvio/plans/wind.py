@@ -123,7 +123,7 @@ def run_daily_compass_frequency(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-# Reference SQL (DuckDB). Directions are whole degrees, so TRUNC matches the
+# The same results stated in SQL (DuckDB), for the tests. Directions are whole degrees, so TRUNC matches the
 # Spark floor; per-day totals are a correlated count instead of a window.
 _KEPT_SQL = """
 kept AS (
