@@ -88,3 +88,23 @@ def test_merge_into_stored_table_is_stable(spark, sf001, scratch):
     assert ingest.merge_into_measurements(spark, root, p) == 1
     same(ingest.read_measurements_version(spark, root), first)
     same(first, ingest.upsert_measurements(m, p))
+
+
+def test_landed_files_round_trip(spark, sf001, scratch):
+    from pluvio.sources.landing import read_landed_files
+    from pluvio.sources.payloads import rejected_history_payloads
+
+    p = tables.read_history_payloads(spark, sf001).where(F.length("body") > 0)
+    rows = p.select("source", "body").toPandas().drop_duplicates("source", keep="last")
+    folder = os.path.join(scratch, "landing")
+    for source, body in zip(rows.source, rows.body):
+        path = os.path.join(folder, source)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(body)
+    written = spark.createDataFrame(rows).withColumn("fetched_at", F.current_timestamp())
+    landed = read_landed_files(spark, folder)
+    assert sorted(r.source for r in landed.select("source").collect()) == sorted(rows.source)
+    same(flatten_history(landed).drop("fetched_at"), flatten_history(written).drop("fetched_at"))
+    same(rejected_history_payloads(landed).select("source", "reason"),
+         rejected_history_payloads(written).select("source", "reason"))
