@@ -1,0 +1,2 @@
+"""Reusable DataFrame operators: filters, lookup joins, aggregates, chunked
+window operators, orderings and set operations."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs (``jobs``) and their exactly-once state (``state``)."""
