@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pluvio.functions.time import OBS_TIME, local_date
 from pluvio.operators.aggregates import latest_dates, qc_daily_summary, with_minimum_times

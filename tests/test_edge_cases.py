@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from pluvio import schema as S
 from pluvio.functions.wind import compass_point, direction_bin

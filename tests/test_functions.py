@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from pluvio.functions import calendar_parts, date_text, local_date, shift_days, time_gap_seconds
 from pluvio.lookups import default_monthly_normals, default_station_labels

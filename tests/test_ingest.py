@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from pluvio import schema as S
 from pluvio.plans import extremes, ingest, temperature, wind
 from pluvio.sources import tables
 from pluvio.sources.payloads import flatten_history
