@@ -41,22 +41,21 @@ from pluvio.sources.payloads import flatten_current, flatten_history, rejected_h
 from pluvio.streaming.state import BatchLog, CompactingLog, VersionedTable
 
 
-def measurement_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Observations landing as Parquet files, oldest file first."""
-    return (
-        spark.readStream.schema(S.MEASUREMENTS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def measurement_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Observations landing as Parquet files, oldest file first;
+    ``files_per_batch`` caps the files one micro-batch takes."""
+    reader = spark.readStream.schema(S.MEASUREMENTS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
-def payload_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def payload_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed payload rows ``(source, fetched_at, body)`` as Parquet files."""
-    return (
-        spark.readStream.schema(S.PAYLOAD_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    reader = spark.readStream.schema(S.PAYLOAD_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 class _Job:

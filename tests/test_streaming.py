@@ -50,11 +50,11 @@ def test_wind_rose_stream_restart(spark, sf0001, scratch):
     first, second = m.where(F.col("id") <= bounds[0]), m.where(F.col("id") > bounds[0])
     landing = os.path.join(scratch, "landing")
     land(first, landing, 2, "id")
-    run(jobs.WindRoseStream(spark, f"{scratch}/job", lab, compact_every=3), jobs.measurement_stream(spark, landing))
+    run(jobs.WindRoseStream(spark, f"{scratch}/job", lab, compact_every=3), jobs.measurement_stream(spark, landing, files_per_batch=1))
     same(jobs.WindRoseStream(spark, f"{scratch}/job", lab).result(), wind.wind_rose(first, lab))
     land(second, landing, 2, "id")
     restarted = jobs.WindRoseStream(spark, f"{scratch}/job", lab, compact_every=3)
-    run(restarted, jobs.measurement_stream(spark, landing))
+    run(restarted, jobs.measurement_stream(spark, landing, files_per_batch=1))
     same(restarted.result(), wind.wind_rose(m, lab))
 
 
@@ -80,7 +80,7 @@ def test_temperature_stream_drops_old_days(spark, sf0001, scratch):
     landing = os.path.join(scratch, "landing")
     land(m, landing, 3, "id")
     job = jobs.DailyTemperatureStream(spark, f"{scratch}/job", st, lab, nor, days=28, compact_every=2)
-    run(job, jobs.measurement_stream(spark, landing))
+    run(job, jobs.measurement_stream(spark, landing, files_per_batch=1))
     same(job.result(), temperature.daily_temperature_report(m, st, lab, nor, days=28))
     base = job.rows.base.latest()
     assert base.count() > 0
@@ -94,7 +94,7 @@ def test_rain_label_stream(spark, sf0001, scratch):
     landing = os.path.join(scratch, "landing")
     land(m, landing, 3, "id")
     job = jobs.RainLabelStream(spark, f"{scratch}/job")
-    run(job, jobs.measurement_stream(spark, landing))
+    run(job, jobs.measurement_stream(spark, landing, files_per_batch=1))
     same(job.result(), labels.rain_training_set(m))
 
 
@@ -104,7 +104,7 @@ def test_snapshot_stream_keeps_newest(spark, sf001, scratch):
     newest_first = p.orderBy(F.col("fetched_at").desc())
     land(newest_first, landing, 3, None)
     job = jobs.CurrentSnapshotStream(spark, f"{scratch}/job", compact_every=2)
-    run(job, jobs.payload_stream(spark, landing))
+    run(job, jobs.payload_stream(spark, landing, files_per_batch=1))
     same(job.result(), current.rainfall_map_points(p))
 
 
@@ -112,9 +112,9 @@ def test_history_ingest_stream_exactly_once(spark, sf001, scratch):
     p = tables.read_history_payloads(spark, sf001)
     landing = os.path.join(scratch, "landing")
     land(p, landing, 2, None)
-    run(jobs.HistoryIngestStream(spark, f"{scratch}/job"), jobs.payload_stream(spark, landing))
+    run(jobs.HistoryIngestStream(spark, f"{scratch}/job"), jobs.payload_stream(spark, landing, files_per_batch=1))
     again = jobs.HistoryIngestStream(spark, f"{scratch}/job")
-    run(again, jobs.payload_stream(spark, landing))
+    run(again, jobs.payload_stream(spark, landing, files_per_batch=1))
     same(again.result(), flatten_history(p))
     assert again.rejects().count() == p.count() - p.join(flatten_history(p).select("source", "fetched_at").distinct(),
                                                           ["source", "fetched_at"], "left_semi").count() - _empty_arrays(p)
