@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pluvio import schema as S
 from pluvio.functions.time import OBS_TIME
 from pluvio.operators.joins import STATION_METADATA
-from pluvio.operators.windows import with_neighbors
-from pluvio.plans.labels import ORDER, station_chunks
+from pluvio.plans.labels import station_neighbors
 from pluvio.sources import tables
 
 GAP_MINUTES = 15.0
@@ -28,7 +27,7 @@ def observation_gaps(measurements: DataFrame, min_minutes: float = GAP_MINUTES)
     """Every gap longer than ``min_minutes`` between a station's consecutive
     readings (ordered by local time, then id), with its start, end and length."""
     rows = measurements.select("id", "station_id", OBS_TIME)
-    rows = with_neighbors(rows, ["station_id"], ORDER, station_chunks(), lags={"gap_start": (OBS_TIME, 1)})
+    rows = station_neighbors(rows, lags={"gap_start": (OBS_TIME, 1)})
     seconds = F.unix_micros(F.to_timestamp(OBS_TIME)) - F.unix_micros(F.to_timestamp("gap_start"))
     out = rows.withColumn("gap_minutes", (seconds / 60_000_000).cast("double"))
     out = out.where(F.col("gap_minutes") > min_minutes)
