@@ -34,10 +34,10 @@ def shift_days(d: str | Column, days: int) -> Column:
 
 
 def time_gap_seconds(later: str | Column, earlier: str | Column) -> Column:
-    """Seconds from ``earlier`` to ``later``; null when either is null."""
-    return F.unix_micros(F.to_timestamp(_col(later))) / 1_000_000 - F.unix_micros(
-        F.to_timestamp(_col(earlier))
-    ) / 1_000_000
+    """Seconds from ``earlier`` to ``later`` on the wall clock; null when
+    either is null. Wall-clock times are compared as they are, so the session
+    time zone and its daylight-saving shifts play no part."""
+    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / 1_000_000
 
 
 def date_text(d: str | Column, fmt: str = "yyyyMMdd") -> Column:

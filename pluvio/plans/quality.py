@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio import schema as S
-from pluvio.functions.time import OBS_TIME
+from pluvio.functions.time import OBS_TIME, time_gap_seconds
 from pluvio.operators.joins import STATION_METADATA
 from pluvio.plans.labels import station_neighbors
 from pluvio.sources import tables
@@ -28,8 +28,7 @@ def observation_gaps(measurements: DataFrame, min_minutes: float = GAP_MINUTES)
     readings (ordered by local time, then id), with its start, end and length."""
     rows = measurements.select("id", "station_id", OBS_TIME)
     rows = station_neighbors(rows, lags={"gap_start": (OBS_TIME, 1)})
-    seconds = F.unix_micros(F.to_timestamp(OBS_TIME)) - F.unix_micros(F.to_timestamp("gap_start"))
-    out = rows.withColumn("gap_minutes", (seconds / 60_000_000).cast("double"))
+    out = rows.withColumn("gap_minutes", (time_gap_seconds(OBS_TIME, "gap_start") / 60).cast("double"))
     out = out.where(F.col("gap_minutes") > min_minutes)
     return out.select("station_id", "gap_start", F.col(OBS_TIME).alias("gap_end"), "gap_minutes",
                       F.col("id").alias("resumed_id"))
