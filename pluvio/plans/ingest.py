@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pluvio import schema as S
 from pluvio.operators.windows import with_row_index
 from pluvio.sources import tables
+from pluvio.session import keep
 from pluvio.sources.payloads import (
     flatten_history,
     history_landing_status,
     history_path_parts,
+    parse_landings,
     rejected_history_payloads,
 )
 from pluvio.sources.requests import history_requests
@@ -46,8 +48,11 @@ def with_ingest_index(rows: DataFrame) -> DataFrame:
 
 
 def ingest_history(payloads: DataFrame) -> DataFrame:
-    """Canonical rows of every accepted landing, with lineage and ``row_index``."""
-    return with_ingest_index(flatten_history(payloads)).select(*INDEXED_COLUMNS)
+    """Canonical rows of every accepted landing, with lineage and ``row_index``.
+
+    The index reads the rows twice (numbering and chunk sizes), so the
+    flattened rows are kept once rather than parsed twice."""
+    return with_ingest_index(keep(flatten_history(payloads))).select(*INDEXED_COLUMNS)
 
 
 def export_name(station: F.Column, start: F.Column, end: F.Column) -> F.Column:
@@ -112,7 +117,8 @@ def plan_history_exports(plans: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per fetch plan, the canonical rows of its requested days: for each day,
     the items of the latest accepted landing (by fetch time, then source),
     numbered per plan by date and item position. Overlapping plans repeat rows."""
-    status = history_landing_status(payloads).where(F.col("station_id").isNotNull())
+    parsed = keep(parse_landings(payloads))
+    status = history_landing_status(parsed).where(F.col("station_id").isNotNull())
     best = F.max(F.when(F.col("accepted"), F.struct("fetched_at", "source")))
     latest = status.groupBy("station_id", "request_date").agg(best.alias("__best")).where(F.col("__best").isNotNull())
     latest = latest.select(
@@ -120,7 +126,7 @@ def plan_history_exports(plans: DataFrame, payloads: DataFrame) -> DataFrame:
         F.col("__best.fetched_at").alias("fetched_at"), F.col("__best.source").alias("source"),
     )
     # An empty latest landing selects no rows, even if an older one had some.
-    chosen = flatten_history(payloads).join(latest, ["source", "fetched_at"], "inner")
+    chosen = flatten_history(parsed).join(latest, ["source", "fetched_at"], "inner")
     # Copies of one landing (same source and fetch time) hold the same items.
     chosen = chosen.dropDuplicates(["source", "fetched_at", "item_index"])
     requests = history_requests(plans).select(
@@ -152,7 +158,8 @@ def upsert_measurements(target: DataFrame, payloads: DataFrame) -> DataFrame:
     incoming = flatten_history(payloads).where(F.col("station_id").isNotNull() & F.col("obs_time_utc").isNotNull())
     pick = F.max(F.struct("fetched_at", "item_index", *S.CANONICAL_COLUMNS)).alias("__r")
     latest = incoming.groupBy("station_id", "obs_time_utc").agg(pick)
-    latest = latest.select(*[F.col(f"__r.{c}").alias(c) for c in S.CANONICAL_COLUMNS])
+    # One row per incoming key, used three times below: kept once.
+    latest = keep(latest.select(*[F.col(f"__r.{c}").alias(c) for c in S.CANONICAL_COLUMNS]))
     key = ["station_id", "obs_time_utc"]
     # Only target rows whose key is incoming matter for the replaced ids, so
     # the grouping runs on the semi-join of the target with the incoming keys.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins once the
 # sizes of aggregated sides are known (small sides become broadcasts, skewed
@@ -34,3 +34,16 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     return root.rstrip("/")
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once for a plan that reads it several times.
+
+    With a checkpoint folder configured (``spark.checkpoint.dir``) the rows
+    are written there and read back, which also cuts the lineage, so a lost
+    executor recomputes from the checkpoint rather than from the sources.
+    Without one, ``df`` is returned as it is and recomputed where used.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df

@@ -97,6 +97,26 @@ def current_path_parts(source: str | Column = "source") -> dict[str, Column]:
     }
 
 
+def parse_landings(payloads: DataFrame, body_schema: T.StructType = S.HISTORY_BODY_SCHEMA) -> DataFrame:
+    """Judge and parse every landing in one projection: ``source``,
+    ``fetched_at``, ``reason`` (null when accepted) and the typed
+    ``observations`` array (null when rejected).
+
+    Reports that use the landings more than once parse them once this way
+    and keep the result (see ``pluvio.session.keep``) instead of parsing the
+    bodies in every branch of their plan.
+    """
+    reason = rejection_reason()
+    obs = F.when(reason.isNull(), F.from_json("body", body_schema).getField("observations"))
+    return payloads.select("source", "fetched_at", reason.alias("reason"), obs.alias("observations"))
+
+
+def _parsed(payloads: DataFrame, body_schema: T.StructType) -> DataFrame:
+    if "observations" in payloads.columns and "body" not in payloads.columns:
+        return payloads
+    return parse_landings(payloads, body_schema)
+
+
 def _items(payloads: DataFrame, body_schema) -> DataFrame:
     """One row per array item of the accepted landings.
 
@@ -105,8 +125,8 @@ def _items(payloads: DataFrame, body_schema) -> DataFrame:
     (after any redistribution) instead of moving a parsing filter into the
     scan; rows of rejected or empty landings are dropped after the generator.
     """
-    obs = F.when(rejection_reason().isNull(), F.from_json("body", body_schema).getField("observations"))
-    exploded = payloads.select("source", "fetched_at", F.posexplode_outer(obs).alias("item_index", "__item"))
+    parsed = _parsed(payloads, body_schema)
+    exploded = parsed.select("source", "fetched_at", F.posexplode_outer("observations").alias("item_index", "__item"))
     return exploded.where(F.col("item_index").isNotNull())
 
 
@@ -193,15 +213,21 @@ def rejected_current_payloads(payloads: DataFrame) -> DataFrame:
 
 def history_landing_status(payloads: DataFrame) -> DataFrame:
     """Per landing: the station-day it covers, whether it was accepted and how
-    many items its observations array holds (null when rejected)."""
+    many items its observations array holds (null when rejected). Takes raw
+    landings or the output of ``parse_landings``."""
     parts = history_path_parts()
-    reason, parsed = _judgement()
-    count = F.when(reason.isNull(), F.size(F.try_variant_get(parsed, "$.observations", "ARRAY<VARIANT>")))
+    if "observations" in payloads.columns and "body" not in payloads.columns:
+        accepted = F.col("reason").isNull()
+        count = F.when(accepted, F.size("observations"))
+    else:
+        reason, parsed = _judgement()
+        accepted = reason.isNull()
+        count = F.when(accepted, F.size(F.try_variant_get(parsed, "$.observations", "ARRAY<VARIANT>")))
     return payloads.select(
         "source",
         "fetched_at",
         parts["station_id"].alias("station_id"),
         parts["request_date"].alias("request_date"),
-        reason.isNull().alias("accepted"),
+        accepted.alias("accepted"),
         count.cast("long").alias("item_count"),
     )
