@@ -41,3 +41,12 @@ def test_stack_columns(spark):
     tagged = setops.tag(df, "point_size", 5).first()
     assert tagged.point_size == 5
     assert setops.project(df, {"temp": "t"}).columns == ["temp"]
+
+
+def test_keep_returns_the_same_rows(spark):
+    from pluvio.session import keep
+
+    df = spark.range(50).selectExpr("id", "id % 7 AS k")
+    kept = keep(df)
+    assert sorted(tuple(r) for r in kept.collect()) == sorted(tuple(r) for r in df.collect())
+    assert "LogicalRDD" in kept._jdf.queryExecution().optimizedPlan().toString() or not spark.sparkContext.getCheckpointDir()
