@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins once the
@@ -29,23 +32,27 @@ def build_session(app_name: str = "pluvio", master: str | None = None, conf: dic
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job state."""
+    """The shared folder the cluster names for checkpoints and job state.
+
+    A session that runs on one machine and names none gets a new temporary
+    folder. A cluster must name one, since its executors share no local disk.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="pluvio-checkpoints-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` once for a plan that reads it several times.
+    """Write ``df`` once to the checkpoint folder and read it from there.
 
-    With a checkpoint folder configured (``spark.checkpoint.dir``) the rows
-    are written there and read back, which also cuts the lineage, so a lost
-    executor recomputes from the checkpoint rather than from the sources.
-    Without one, ``df`` is returned as it is and recomputed where used.
+    For results that a plan reads several times. It also cuts the lineage: a
+    lost executor costs a re-read, not a recomputation from the sources. Spark
+    removes the files once no plan uses them any more.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
