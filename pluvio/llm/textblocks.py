@@ -131,13 +131,14 @@ def count_before(flags: np.ndarray) -> np.ndarray:
     return out
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches into slices of about ``limit`` bytes of text, so memory is
-    bounded by that or by the longest single text."""
+def blocks(batches: Iterator[pa.RecordBatch], *columns: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into slices of about ``limit`` bytes in the given text columns
+    (``text`` by default), so memory is bounded by that or by the longest single row."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        lengths = [pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False) for c in columns or ["text"]]
+        sizes = np.sum(lengths, axis=0, dtype=np.int64)
         piece = np.cumsum(sizes, dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
