@@ -44,7 +44,7 @@ from pluvio.llm.textblocks import (
 )
 
 SLICES = 128  # the sketch is merged in so many parts
-_FLUSH = 4_000_000
+_FLUSH = 2_000_000
 
 
 def _anchors(words: np.ndarray, size: int) -> np.ndarray:
