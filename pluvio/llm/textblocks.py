@@ -10,7 +10,7 @@ Hashes are 64 bits, equal for equal bytes wherever they stand.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -188,3 +188,43 @@ def span_mask(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     np.add.at(depth, starts, 1)
     np.add.at(depth, ends, -1)
     return np.cumsum(depth[:-1]) > 0
+
+
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions start, start+1, ... of every run, one run after another."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
+class WordIds:
+    """Token ids of words, worked out once for each distinct word while it is remembered.
+
+    ``encode`` turns a list of words into one list of ids each. At most ``most``
+    words are remembered at a time, beside those of the current block.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 400_000):
+        self.encode, self.most = encode, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[int, int] = {}
+        self.ids = np.empty(0, np.int32)
+        self.bounds = np.zeros(1, np.int64)
+
+    def look_up(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All words' ids in a row, and how many each word has."""
+        hashes, first, which = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
+        if len(self.places) > self.most:
+            self._forget()
+        keys = hashes.tolist()
+        new = [k for k, h in enumerate(keys) if h not in self.places]
+        if new:
+            raw = block.data.tobytes()
+            found = self.encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            self.places.update(zip([keys[k] for k in new], range(len(self.places), len(self.places) + len(new))))
+            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.int32)])
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in found])])
+        place = np.fromiter((self.places[h] for h in keys), np.int64, len(keys))[which]
+        lengths = self.bounds[place + 1] - self.bounds[place]
+        return self.ids[ragged(self.bounds[place], lengths)], lengths
