@@ -87,9 +87,10 @@ class TextBlock:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and ends of all words, and where each text's words begin in them."""
-        solid = ~IS_SPACE[self.data]
+    def words(self, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and ends of all words, and where each text's words begin in them.
+        ``between`` flags the bytes that part words."""
+        solid = ~between[self.data]
         joined = np.zeros(len(self.data) + 1, bool)  # a byte whose left neighbour belongs to the same word
         joined[1:-1] = solid[1:] & solid[:-1]
         joined[self.offsets] = False
