@@ -200,32 +200,30 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class WordIds:
     """Token ids of words, worked out once for each distinct word while it is remembered.
 
-    ``encode`` turns a list of words into one list of ids each. At most ``most``
-    words are remembered at a time, beside those of the current block.
+    ``encode`` takes a list of words as bytes and gives all their ids in a row, how
+    many each has, and a row of further numbers for each. At most ``most`` words are
+    remembered at a time, beside those of the current block.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]], most: int = 400_000):
         self.encode, self.most = encode, most
-        self._forget()
-
-    def _forget(self) -> None:
         self.places: dict[int, int] = {}
-        self.ids = np.empty(0, np.int32)
-        self.bounds = np.zeros(1, np.int64)
 
-    def look_up(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All words' ids in a row, and how many each word has."""
+    def look_up(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same three for all the given words."""
         hashes, first, which = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
-        if len(self.places) > self.most:
-            self._forget()
+        if not self.places or len(self.places) > self.most:
+            self.places = {}
+            self.ids, self.bounds, self.more = np.empty(0, np.int32), np.zeros(1, np.int64), None
         keys = hashes.tolist()
         new = [k for k, h in enumerate(keys) if h not in self.places]
-        if new:
+        if new or self.more is None:
             raw = block.data.tobytes()
-            found = self.encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            ids, lengths, more = self.encode([raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
             self.places.update(zip([keys[k] for k in new], range(len(self.places), len(self.places) + len(new))))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.int32)])
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in found])])
+            self.ids = np.concatenate([self.ids, ids])
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(lengths, dtype=np.int64)])
+            self.more = more if self.more is None else np.concatenate([self.more, more])
         place = np.fromiter((self.places[h] for h in keys), np.int64, len(keys))[which]
         lengths = self.bounds[place + 1] - self.bounds[place]
-        return self.ids[ragged(self.bounds[place], lengths)], lengths
+        return self.ids[ragged(self.bounds[place], lengths)], lengths, self.more[place]

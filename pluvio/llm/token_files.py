@@ -41,7 +41,12 @@ def _encoder(path: str) -> tuple[WordIds, int]:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        words = WordIds(lambda batch: [e.ids for e in tokenizer.encode_batch(batch, add_special_tokens=False)])
+
+        def encode(batch: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            found = [e.ids for e in tokenizer.encode_batch([w.decode("utf-8", "replace") for w in batch], add_special_tokens=False)]
+            return np.fromiter((i for x in found for i in x), np.int32), np.fromiter(map(len, found), np.int64), np.empty((len(found), 0))
+
+        words = WordIds(encode)
         words.size = tokenizer.get_vocab_size()
         _encoders[path] = words
     return _encoders[path], _encoders[path].size
@@ -50,7 +55,7 @@ def _encoder(path: str) -> tuple[WordIds, int]:
 def encode_texts(block: TextBlock, words: WordIds, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each with the end id after it, and how many each has."""
     starts, ends, pointers = block.words()
-    ids, lengths = words.look_up(block, starts, ends)
+    ids, lengths, _ = words.look_up(block, starts, ends)
     sizes = per_text_sum(lengths, pointers)
     return np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
 
