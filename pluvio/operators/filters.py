@@ -43,15 +43,13 @@ def between_times(df: DataFrame, start: str | dt.datetime, end: str | dt.datetim
 def in_trailing_window(df: DataFrame, anchors: DataFrame, days: int, date_col: str = "obs_date") -> DataFrame:
     """Keep rows dated from their station's anchor minus ``days`` to the anchor.
 
-    ``anchors`` holds one ``latest_date`` per ``station_id``. It has one row per
-    station, so the adaptive planner broadcasts it once its size is known and
-    falls back to a shuffle join beyond the broadcast threshold. A window of
-    ``days`` spans ``days + 1`` dates.
+    ``anchors`` holds one ``latest_date`` per ``station_id``, which joins the rows. A
+    window of ``days`` spans ``days + 1`` dates. Each anchor is spelled out to those
+    dates and joined on station and date, so a busy station's rows spread by day.
     """
-    joined = df.join(anchors, "station_id", "inner")
-    return joined.where(
-        (F.col(date_col) >= F.date_sub(F.col("latest_date"), days)) & (F.col(date_col) <= F.col("latest_date"))
-    )
+    first = F.date_sub("latest_date", days)
+    dates = anchors.select("station_id", "latest_date", F.explode(F.sequence(first, "latest_date")).alias(date_col))
+    return df.join(dates, ["station_id", date_col]).select(*df.columns, "latest_date")
 
 
 def labelled_on(df: DataFrame, day: str | dt.date, label: str = "rain_in_10_minutes", value: int = 1) -> DataFrame:

@@ -129,42 +129,6 @@ def with_neighbors(
     return out.drop(*[c for c in out.columns if c.startswith(p)])
 
 
-def with_day_chunks(
-    df: DataFrame,
-    partition_by: Sequence[str],
-    time_col: str,
-    chunk_col: str,
-    max_rows: int = 1_000_000,
-) -> DataFrame:
-    """Add ``chunk_col``: a chunk id that never decreases along ``time_col``
-    within a partition, for ``with_neighbors``.
-
-    A chunk is one local day of the partition, except that a day holding more
-    than ``max_rows`` rows is cut into equal spans between its first and last
-    reading, about one span per ``max_rows`` rows (readings piled into one
-    instant still share a chunk). The day counts come from a combining
-    aggregate; only the days over the limit, at most ``rows / max_rows`` of
-    them, are broadcast back to the rows.
-    """
-    day = F.to_date(time_col)
-    seconds = (F.hour(time_col) * 3600 + F.minute(time_col) * 60 + F.second(time_col)).cast("double")
-    counts = df.groupBy(*partition_by, day.alias("__cd_day")).agg(
-        F.count(F.lit(1)).alias("__cd_n"), F.min(seconds).alias("__cd_lo"), F.max(seconds).alias("__cd_hi")
-    )
-    hot = counts.where(F.col("__cd_n") > max_rows).select(
-        *partition_by,
-        "__cd_day",
-        "__cd_lo",
-        (F.col("__cd_hi") - F.col("__cd_lo") + 1).alias("__cd_span"),
-        F.least(F.ceil(F.col("__cd_n") / max_rows), F.lit(999_999)).alias("__cd_pieces"),
-    )
-    rows = df.withColumn("__cd_day", day).join(F.broadcast(hot), [*partition_by, "__cd_day"], "left")
-    piece = F.floor((seconds - F.col("__cd_lo")) * F.col("__cd_pieces") / F.col("__cd_span"))
-    piece = F.coalesce(F.least(F.greatest(piece, F.lit(0)), F.col("__cd_pieces") - 1), F.lit(0))
-    chunk = F.unix_date(F.col("__cd_day")).cast("long") * 1_000_000 + piece.cast("long")
-    return rows.withColumn(chunk_col, chunk).drop("__cd_day", "__cd_lo", "__cd_span", "__cd_pieces")
-
-
 def _exclusive_prefix_sum(
     df: DataFrame,
     partition_by: Sequence[str],

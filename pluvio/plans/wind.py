@@ -27,13 +27,9 @@ from pluvio.operators.windows import with_row_index
 DATE_COL = "obs_date_local"
 
 
-def _kept_rows(measurements: DataFrame, days: int | None, ids: Iterable[str] | None) -> DataFrame:
-    m = for_stations(measurements, ids)
-    rows = m.select("station_id", OBS_TIME, "qc_status", "wind_direction_avg", "wind_gust_avg")
-    rows = non_calm(qc_passed(rows)).withColumn(DATE_COL, local_date())
-    if days is not None:
-        rows = in_trailing_window(rows, latest_dates(m), days, DATE_COL).drop("latest_date")
-    return rows
+def _kept_rows(measurements: DataFrame) -> DataFrame:
+    rows = measurements.select("station_id", OBS_TIME, "qc_status", "wind_direction_avg", "wind_gust_avg")
+    return non_calm(qc_passed(rows)).withColumn(DATE_COL, local_date())
 
 
 def direction_frequency(
@@ -51,8 +47,10 @@ def direction_frequency(
     stations pool under a null label; otherwise each station stands alone and
     carries its label.
     """
-    rows = _kept_rows(measurements, days, ids).withColumn(bin_col, bin_expr)
-    counts = direction_counts(rows, ["station_id"], DATE_COL, bin_col)
+    m = for_stations(measurements, ids)
+    counts = direction_counts(_kept_rows(m).withColumn(bin_col, bin_expr), ["station_id"], DATE_COL, bin_col)
+    if days is not None:  # the window applies to the counts, which are few
+        counts = in_trailing_window(counts, latest_dates(m), days, DATE_COL).drop("latest_date")
     return frequency_from_counts(counts, labels, bin_col, by_label)
 
 

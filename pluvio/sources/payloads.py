@@ -13,8 +13,10 @@ Everything else is rejected with a reason: ``empty`` (blank body),
 (error objects, missing or null observations). Each landing is judged on its
 own, so one bad response never stops the others.
 
-Accepted bodies are parsed with ``from_json`` against one fixed schema; a
-value of the wrong type becomes null without losing the rest of the item.
+Each array item of an accepted body gives one row. Its fields are read one by one
+with fixed types: numbers may also be written as text, and a value that cannot be
+read, or is not a finite number, becomes null without losing the rest of the item.
+An item that is not an object has null fields only.
 """
 
 from __future__ import annotations
@@ -31,29 +33,27 @@ REASON_EMPTY = "empty"
 REASON_NOT_JSON = "not_json"
 REASON_NO_OBSERVATIONS = "no_observations"
 
+_END_MARK = "end-of-body"
 _HISTORY_PATH = r"([^/]+)/([0-9]{8})\.json$"
 _CURRENT_PATH = r"([^/]+)/([0-9]{8}_[0-9]{6})\.json$"
 
 
 def _judgement(body: str | Column = "body") -> tuple[Column, Column]:
-    """``(reason, parsed)``: the rejection reason (null when accepted) and the
-    body parsed as a variant. ``try_parse_json`` reads the first JSON value of
-    the text, so the body must also end where a JSON value can end, which
-    rules out text trailing after the value."""
+    """``(reason, observations)``: the rejection reason (null when accepted) and the
+    items of an accepted body. ``try_parse_json`` reads the first JSON value of a text
+    and ignores what follows, so the body is parsed as the first of two array items;
+    if it is not one complete value, the second is not the mark put there."""
     b = F.col(body) if isinstance(body, str) else body
     blank = b.isNull() | b.rlike(r"^\s*$")
-    parsed = F.try_parse_json(b)
-    last = F.substring(F.rtrim(b, F.lit(" \t\r\n")), -1, 1)
-    ends_well = last.isin("}", "]", '"', "e", "l", *"0123456789")
-    is_json = parsed.isNotNull() & ends_well
-    obs_type = F.schema_of_variant(F.variant_get(parsed, "$.observations", "variant"))
-    has_array = F.coalesce(obs_type.startswith("ARRAY"), F.lit(False))
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), b, F.lit(f',"{_END_MARK}"]'))), "$", "ARRAY<VARIANT>")
+    is_json = (F.size(both) == 2) & (F.try_variant_get(F.get(both, F.lit(1)), "$", "STRING") == _END_MARK)
+    observations = F.try_variant_get(F.get(both, F.lit(0)), "$.observations", "ARRAY<VARIANT>")
     reason = (
         F.when(blank, F.lit(REASON_EMPTY))
-        .when(~is_json, F.lit(REASON_NOT_JSON))
-        .when(~has_array, F.lit(REASON_NO_OBSERVATIONS))
+        .when(~F.coalesce(is_json, F.lit(False)), F.lit(REASON_NOT_JSON))
+        .when(observations.isNull(), F.lit(REASON_NO_OBSERVATIONS))
     )
-    return reason, parsed
+    return reason, F.when(reason.isNull(), observations)
 
 
 def rejection_reason(body: str | Column = "body") -> Column:
@@ -97,27 +97,26 @@ def current_path_parts(source: str | Column = "source") -> dict[str, Column]:
     }
 
 
-def parse_landings(payloads: DataFrame, body_schema: T.StructType = S.HISTORY_BODY_SCHEMA) -> DataFrame:
+def parse_landings(payloads: DataFrame) -> DataFrame:
     """Judge and parse every landing in one projection: ``source``,
-    ``fetched_at``, ``reason`` (null when accepted) and the typed
-    ``observations`` array (null when rejected).
+    ``fetched_at``, ``reason`` (null when accepted) and ``observations``, the
+    body's items (null when rejected).
 
     Reports that use the landings more than once parse them once this way
     and keep the result (see ``pluvio.session.keep``) instead of parsing the
     bodies in every branch of their plan.
     """
-    reason = rejection_reason()
-    obs = F.when(reason.isNull(), F.from_json("body", body_schema).getField("observations"))
-    return payloads.select("source", "fetched_at", reason.alias("reason"), obs.alias("observations"))
+    reason, observations = _judgement()
+    return payloads.select("source", "fetched_at", reason.alias("reason"), observations.alias("observations"))
 
 
-def _parsed(payloads: DataFrame, body_schema: T.StructType) -> DataFrame:
+def _parsed(payloads: DataFrame) -> DataFrame:
     if "observations" in payloads.columns and "body" not in payloads.columns:
         return payloads
-    return parse_landings(payloads, body_schema)
+    return parse_landings(payloads)
 
 
-def _items(payloads: DataFrame, body_schema) -> DataFrame:
+def _items(payloads: DataFrame) -> DataFrame:
     """One row per array item of the accepted landings.
 
     Acceptance is folded into the generator input rather than applied as a
@@ -125,39 +124,31 @@ def _items(payloads: DataFrame, body_schema) -> DataFrame:
     (after any redistribution) instead of moving a parsing filter into the
     scan; rows of rejected or empty landings are dropped after the generator.
     """
-    parsed = _parsed(payloads, body_schema)
+    parsed = _parsed(payloads)
     exploded = parsed.select("source", "fetched_at", F.posexplode_outer("observations").alias("item_index", "__item"))
     return exploded.where(F.col("item_index").isNotNull())
 
 
-def _flat_columns(top: dict[str, str], metric: dict[str, str]) -> list[Column]:
+def _field(path: str, kind: T.DataType) -> Column:
+    value = F.try_variant_get("__item", f"$.{path}", kind.simpleString())
+    return F.when(F.abs(value) < float("inf"), value) if isinstance(kind, T.DoubleType) else value
+
+
+def _flat_columns(body_schema: T.StructType, top: dict[str, str], metric: dict[str, str]) -> list[Column]:
+    item = body_schema["observations"].dataType.elementType
     cols = []
     for field, name in top.items():
-        c = F.col(f"__item.{field}")
+        c = _field(field, item[field].dataType)
         if name == "obs_time_utc":
-            c = F.expr(f"try_cast(__item.{field} AS TIMESTAMP)")
+            c = c.try_cast("timestamp")
         elif name == "obs_time_local":
-            c = F.expr(f"try_cast(__item.{field} AS TIMESTAMP_NTZ)")
+            c = c.try_cast("timestamp_ntz")
         cols.append(c.alias(name))
     for field, name in metric.items():
-        cols.append(F.col(f"__item.metric.{field}").alias(name))
+        cols.append(_field(f"metric.{field}", item["metric"].dataType[field].dataType).alias(name))
     return cols
 
 
-def accepted_landings(payloads: DataFrame) -> DataFrame:
-    """Landings whose body is accepted, with the body kept for parsing."""
-    return payloads.where(rejection_reason().isNull())
-
-
-def _with_extra(body_schema: T.StructType, extra_fields: Sequence[str]) -> T.StructType:
-    if not extra_fields:
-        return body_schema
-    item = body_schema["observations"].dataType.elementType
-    known = set(item.fieldNames())
-    fields = list(item.fields) + [T.StructField(f, T.StringType()) for f in extra_fields if f not in known]
-    return T.StructType([T.StructField("observations", T.ArrayType(T.StructType(fields)))])
-
-
 def flatten_history(payloads: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """One row per observation item of every accepted history landing.
 
@@ -166,15 +157,14 @@ def flatten_history(payloads: DataFrame, extra_fields: Sequence[str] = ()) -> Da
     then any ``extra_fields`` (further top-level item fields, as text). A
     source landed twice contributes both landings.
     """
-    items = _items(payloads, _with_extra(S.HISTORY_BODY_SCHEMA, extra_fields))
+    items = _items(payloads)
     return items.select(
         "source",
         "fetched_at",
         F.col("item_index").cast("int").alias("item_index"),
-        *_flat_columns(S.HISTORY_TOP_LEVEL_RENAMES, S.HISTORY_METRIC_RENAMES),
-        F.col("__item.tz").alias("tz"),
-        F.col("__item.epoch").alias("epoch"),
-        *[F.col(f"__item.{f}").alias(f) for f in extra_fields if f not in ("tz", "epoch")],
+        *_flat_columns(S.HISTORY_BODY_SCHEMA, S.HISTORY_TOP_LEVEL_RENAMES, S.HISTORY_METRIC_RENAMES),
+        *[_field(f, S.HISTORY_BODY_SCHEMA["observations"].dataType.elementType[f].dataType).alias(f) for f in ("tz", "epoch")],
+        *[_field(f, T.StringType()).alias(f) for f in extra_fields if f not in ("tz", "epoch")],
     )
 
 
@@ -182,14 +172,14 @@ def flatten_current(payloads: DataFrame, extra_fields: Sequence[str] = ()) -> Da
     """One typed row per item of every accepted current-conditions landing,
     with ``source``, ``fetched_at`` and ``item_index`` as lineage, then any
     ``extra_fields`` as text."""
-    items = _items(payloads, _with_extra(S.CURRENT_BODY_SCHEMA, extra_fields))
+    items = _items(payloads)
     known = set(S.CURRENT_TOP_LEVEL_RENAMES)
     return items.select(
         "source",
         "fetched_at",
         F.col("item_index").cast("int").alias("item_index"),
-        *_flat_columns(S.CURRENT_TOP_LEVEL_RENAMES, S.CURRENT_METRIC_RENAMES),
-        *[F.col(f"__item.{f}").alias(f) for f in extra_fields if f not in known],
+        *_flat_columns(S.CURRENT_BODY_SCHEMA, S.CURRENT_TOP_LEVEL_RENAMES, S.CURRENT_METRIC_RENAMES),
+        *[_field(f, T.StringType()).alias(f) for f in extra_fields if f not in known],
     )
 
 
@@ -220,9 +210,9 @@ def history_landing_status(payloads: DataFrame) -> DataFrame:
         accepted = F.col("reason").isNull()
         count = F.when(accepted, F.size("observations"))
     else:
-        reason, parsed = _judgement()
+        reason, observations = _judgement()
         accepted = reason.isNull()
-        count = F.when(accepted, F.size(F.try_variant_get(parsed, "$.observations", "ARRAY<VARIANT>")))
+        count = F.when(accepted, F.size(observations))
     return payloads.select(
         "source",
         "fetched_at",

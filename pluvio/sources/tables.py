@@ -31,25 +31,22 @@ def read_monthly_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "monthly_normals").withColumn("month", F.col("month").cast("int"))
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions.
+def spread_for_parsing(df: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Deal rows out to ``tasks`` partitions before their bodies are parsed.
 
-    Payload bodies are large and parsing them costs far more per byte than
-    moving them, so a table stored in a few large files is redistributed
-    round-robin before parsing; a scan that is already wide is left alone.
+    Payload bodies are large, and parsing them costs far more than moving them, while
+    a table's files may hold many of them in one piece. ``tasks`` is the session's
+    ``spark.sql.shuffle.partitions`` unless given.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def read_history_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_for_parsing(read_table(spark, tables_dir, "history_payloads"))
+def read_history_payloads(spark: SparkSession, tables_dir: str, tasks: int | None = None) -> DataFrame:
+    return spread_for_parsing(read_table(spark, tables_dir, "history_payloads"), tasks)
 
 
-def read_current_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_for_parsing(read_table(spark, tables_dir, "current_payloads"))
+def read_current_payloads(spark: SparkSession, tables_dir: str, tasks: int | None = None) -> DataFrame:
+    return spread_for_parsing(read_table(spark, tables_dir, "current_payloads"), tasks)
 
 
 def read_fetch_plans(spark: SparkSession, tables_dir: str) -> DataFrame:

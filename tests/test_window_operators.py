@@ -72,18 +72,10 @@ def test_row_index_with_null_keys(spark):
     assert [r.row_index for r in got.orderBy("row_index").collect()] == [0, 1, 2, 3, 4]
 
 
-def test_full_days_are_cut_and_neighbors_stay_exact(spark):
-    from pluvio.operators.windows import with_day_chunks
-
+def test_neighbors_across_quarter_day_chunks(spark):
     df = series(spark, 9, n=800)
-    chunked = with_day_chunks(df, ["station_id"], "t", "c", max_rows=5)
-    per_day = chunked.groupBy("station_id", F.to_date("t").alias("d")).agg(
-        F.countDistinct("c").alias("k"), F.count(F.lit(1)).alias("n"), F.countDistinct("t").alias("times"))
-    assert per_day.where((F.col("n") > 5) & (F.col("times") > 1)).where(F.col("k") < 2).count() == 0
-    assert per_day.where(F.col("n") > 5).count() > 0
+    chunked = df.withColumn("c", F.unix_date(F.to_date("t")) * 4 + F.floor(F.hour("t") / 6))
     order = Window.partitionBy("station_id").orderBy("t", "id")
-    monotone = chunked.withColumn("prev_c", F.lag("c").over(order)).where(F.col("c") < F.col("prev_c")).count()
-    assert monotone == 0
     leads = {f"r{k}": ("rate", k) for k in (2, 6)}
     got = with_neighbors(chunked, ["station_id"], ["t", "id"], [F.col("c")], lags={"p": ("t", 1)}, leads=leads)
     exp = df.withColumns({"p": F.lag("t", 1).over(order), **{n: F.lead(s, k).over(order) for n, (s, k) in leads.items()}})
