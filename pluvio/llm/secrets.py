@@ -103,7 +103,8 @@ def find_secrets(docs: DataFrame, sample_documents: int = 5000, least_odds: floa
     matches = keep(_matches(docs.select("doc_id", "text").where("text is not null")))
     is_plain = F.col("kind") < _ORDER["random"]
     secret = F.when(F.col("kind") == _ORDER["assign"], F.regexp_extract("found", ASSIGN, 2)).otherwise(F.col("found"))
-    chosen = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
+    picked = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
+    chosen = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left_semi")  # the texts stay where they are
     without = F.col("text")
     for kind in PATTERNS:  # what is to be judged is no sample of either kind
         without = F.regexp_replace(without, PATTERNS[kind], " ")
