@@ -43,10 +43,10 @@ def _encoder(path: str) -> tuple[WordIds, int]:
         tokenizer = Tokenizer.from_file(path)
 
         def encode(batch: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            found = [e.ids for e in tokenizer.encode_batch([w.decode("utf-8", "replace") for w in batch], add_special_tokens=False)]
+            found = [e.ids for e in tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in batch], add_special_tokens=False)]
             return np.fromiter((i for x in found for i in x), np.int32), np.fromiter(map(len, found), np.int64), np.empty((len(found), 0))
 
-        words = WordIds(encode)
+        words = WordIds(encode, most=1_200_000)
         words.size = tokenizer.get_vocab_size()
         _encoders[path] = words
     return _encoders[path], _encoders[path].size
