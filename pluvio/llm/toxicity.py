@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm.tables import add_text_columns, labelled_sample, read_documents
-from pluvio.llm.textblocks import TextBlock
+from pluvio.llm.textblocks import TextBlock, blocks
 from pluvio.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -163,8 +163,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 8
     sample = labelled_sample(docs, labels, "toxic", max_labelled)
     sample = sample.join(docs.select("doc_id", "lang").join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi").distinct(), "doc_id")
     found = sample.orderBy("doc_id").select("text", "lang", "label").toArrow()
-    rows, pointers = word_buckets(TextBlock(found.column("text").combine_chunks()))
-    texts = [rows[a:b] for a, b in zip(pointers, pointers[1:])]
+    texts: list[np.ndarray] = []
+    for batch in blocks(found.to_batches()):
+        rows, pointers = word_buckets(TextBlock(batch.column("text")))
+        texts += [rows[a:b] for a, b in zip(pointers, pointers[1:])]
     y = found.column("label").to_numpy().astype(np.float64)
     names, lang = np.unique([x or "" for x in found.column("lang").to_pylist()], return_inverse=True)
     aside = np.arange(len(y)) % 5 == 4
@@ -174,7 +176,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 8
     for t, k in zip(texts, lang):
         np.add.at(counts[:, k], t[:, 0], 1)
     language = np.log(counts / counts.sum(0)).astype(np.float32)
-    logits = network.logits(rows, pointers) if len(y) else np.empty(0)
+    logits = np.zeros(len(y))
+    for k in np.flatnonzero(aside):
+        logits[k] = network.logits(texts[k], np.array([0, len(texts[k])]))[0]
     overall = _best_cut(logits[aside], y[aside], 0.0)
     return ToxicityModel(network, language, np.array([_best_cut(logits[aside & (lang == k)], y[aside & (lang == k)], overall) for k in range(len(names))] or [0.0]))
 
