@@ -127,19 +127,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = keep(sketches.select("doc_id", *of_set).join(classes, of_set).select("doc_id", "n_shingles", "first_id"))
 
     firsts = sketches.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    keys = firsts.select("doc_id", F.posexplode("left_keys").alias("i", "l"), "right_keys").select(
-        "doc_id", "i", "l", F.posexplode("right_keys").alias("j", "r")
-    ).select(F.xxhash64("i", "l", "j", "r").alias("key"), "doc_id")
+    keys = firsts.select("doc_id", "n_shingles", F.posexplode("left_keys").alias("i", "l"), "right_keys").select(
+        "doc_id", "n_shingles", "i", "l", F.posexplode("right_keys").alias("j", "r")
+    ).select(F.xxhash64("i", "l", "j", "r").alias("key"), "doc_id", "n_shingles")
     tables = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last").drop("last")
     met = keep(keys.join(tables, "key"))
     links = keep(_confirm(met.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct(), docs, size, percent))
 
     joined = connected_components(links)
-    placed = met.join(joined, met["doc_id"] == joined["node"], "left").select("key", "doc_id", "a", F.coalesce("component", "doc_id").alias("part"))
+    placed = met.join(joined, met["doc_id"] == joined["node"], "left").select(
+        "key", "doc_id", "n_shingles", "a", F.coalesce("component", "doc_id").alias("part")
+    )
     apart = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
     placed = keep(placed.join(apart, "key", "left_semi"))
-    other = placed.select("key", F.col("doc_id").alias("b"), F.col("part").alias("part_b"))
+    other = placed.select("key", F.col("doc_id").alias("b"), F.col("part").alias("part_b"), F.col("n_shingles").alias("n_b"))
     rest = placed.where("doc_id <> a").join(other, "key").where("part <> part_b and doc_id < b")
+    rest = rest.where(100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b"))  # sets of other sizes can't be alike
     rest = rest.select(F.col("doc_id").alias("a"), "b").distinct()
     more = keep(_confirm(rest, docs, size, percent))
 
