@@ -89,6 +89,12 @@ def daily_compass_frequency(measurements: DataFrame, labels: DataFrame, days: in
     return direction_frequency(measurements, labels, compass_point(), "compass_point", days, ids)
 
 
+def wind_rose_by_neighborhood_compass(measurements: DataFrame, labels: DataFrame, days: int | None = 56,
+                                      ids: Iterable[str] | None = None) -> DataFrame:
+    """As ``daily_compass_frequency`` but pooled per cleaned neighborhood label."""
+    return direction_frequency(measurements, labels, compass_point(), "compass_point", days, ids, by_label=True)
+
+
 def export_wind_rose(rose: DataFrame, path: str) -> None:
     """Indexed CSV ordered by label, date and bin, nulls first.
 
@@ -121,6 +127,12 @@ def run_daily_compass_frequency(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def run_wind_rose_by_neighborhood_compass(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wind_rose_by_neighborhood_compass(
+        tables.read_measurements(spark, tables_dir), tables.read_station_labels(spark, tables_dir), 56
+    )
+
+
 # The same results stated in SQL (DuckDB), for the tests. Directions are whole degrees, so TRUNC matches the
 # Spark floor; per-day totals are a correlated count instead of a window.
 _KEPT_SQL = """
@@ -173,3 +185,14 @@ SELECT c.station_id, l.cleaned_neighborhood, c.obs_date_local, c.compass_point,
 FROM c JOIN t USING (station_id, obs_date_local)
 LEFT JOIN station_labels l ON l.station_id = c.station_id
 """.format(kept=_KEPT_SQL.format(window=_WINDOW_56))
+
+WIND_ROSE_BY_NEIGHBORHOOD_COMPASS_SQL = """
+WITH {kept}, p AS (
+  SELECT l.cleaned_neighborhood, k.obs_date_local,
+         (['N','NE','E','SE','S','SW','W','NW'])[CAST(FLOOR((k.d + 22.5) / 45) AS INTEGER) % 8 + 1] AS compass_point
+  FROM kept k LEFT JOIN station_labels l ON l.station_id = k.station_id
+), c AS (SELECT cleaned_neighborhood, obs_date_local, compass_point, COUNT(*) AS occurrence FROM p GROUP BY ALL)
+SELECT *, CAST(SUM(occurrence) OVER day AS BIGINT) AS total,
+       ROUND(occurrence / SUM(occurrence) OVER day * 100, 2) AS frequency
+FROM c WINDOW day AS (PARTITION BY cleaned_neighborhood, obs_date_local)
+""".format(kept=_KEPT_SQL.format(window=_WINDOW_56))
