@@ -8,28 +8,35 @@ minhashes for a document instead of 256. A pair at a similarity of exactly 0.8
 meets in some table with probability 0.9994.
 
 Documents with equal sets are one class from the start, whatever their number.
-Within a table key every class is compared with the smallest one only; links
-found that way join classes, and only pairs that are still apart are compared
-after that. Each candidate is confirmed on the full sets, made anew from the
-whole texts.
+All pairs under a table key are never formed. Each key has a leader, the document
+that meets most others, so the middle of a group of near copies, and only it is
+compared with the rest. Members that may still be linked with each other but are not
+joined through the leader either share a shingle that the leader lacks, and meet
+again under that shingle with another leader, or the leader's set is larger than one
+of theirs by just enough to hide the link; the few of the latter kind are compared
+one by one. After a few turns the members still left are paired by the shingles they
+share. That loses no link between documents that met. All comparisons use the full sets, made anew from whole texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.llm.components import connected_components
 from pluvio.llm.tables import read_documents
-from pluvio.llm.textblocks import TextBlock, blocks, list_column, owner, per_text_sum, whole_windows, window_hashes
+from pluvio.llm.textblocks import TextBlock, blocks, count_before, list_column, owner, per_text_sum, whole_windows, window_hashes
 from pluvio.session import keep
 
 SIDE_KEYS = 8  # short keys on each side; SIDE_KEYS**2 table keys
 SIDE_MINHASHES = 2  # minhashes in a short key
+FEW = 8  # members that share a shingle and paired at once; more get a leader
+TURNS = 4  # times that groups get a leader before all that is left of them is paired
 
 _rng = np.random.default_rng(77)
 _FLIP = _rng.integers(0, 2**63, 2 * SIDE_KEYS * SIDE_MINHASHES, dtype=np.uint64)
@@ -95,20 +102,130 @@ def _joint_hash(minhashes: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _overlaps(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """``pairs`` (a, b and more) with ``common``, the number of shingles that both texts
+    have, and ``own``, the hashes of those that only b's has."""
+    names = pairs.columns
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text_a", "text_b"):
             (a, at_a), (b, at_b) = (shingle_sets(TextBlock(batch.column(c)), size) for c in ("text_a", "text_b"))
             salt = np.arange(1, batch.num_rows + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            common = per_text_sum(np.isin(a ^ salt[owner(at_a)], b ^ salt[owner(at_b)]), at_a)
-            union = np.diff(at_a) + np.diff(at_b) - common
-            yield batch.select(["a", "b"]).filter(pa.array((100 * common >= percent * union) & (union > 0)))
+            shared = np.isin(b ^ salt[owner(at_b)], a ^ salt[owner(at_a)])
+            own = list_column(b[~shared].view(np.int64), count_before(~shared)[at_b], pa.int64())
+            columns = [*(batch.column(n) for n in names), pa.array(per_text_sum(shared, at_b)), own]
+            yield pa.RecordBatch.from_arrays(columns, [*names, "common", "own"])
 
-    left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    both = pairs.join(right, "b").join(left, "a").select(*names, "text_a", "text_b")
+    kinds = ", ".join(f"{n} long" for n in [*names, "common"])
+    return both.mapInArrow(compare, f"{kinds}, own array<long>")
+
+
+def _led_pairs(groups: DataFrame) -> DataFrame:
+    """Each group's leader (a) with every other member (b), for groups of several parts.
+
+    ``groups`` has a row for each ``group`` and ``doc_id``, with the set's size ``n``,
+    the document's ``weight`` and its ``part``: documents of one part are joined already.
+    """
+    leaders = (
+        groups.groupBy("group")
+        .agg(F.max(F.struct("weight", "doc_id", "n", "part")).alias("leader"), F.min("part").alias("low"), F.max("part").alias("high"))
+        .where("low < high")
+        .select("group", F.col("leader.doc_id").alias("a"), F.col("leader.n").alias("n_a"), F.col("leader.part").alias("part_a"))
+    )
+    return (
+        groups.join(leaders, "group")
+        .where("doc_id <> a")
+        .groupBy("a", "n_a", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "weight")
+        .agg(F.min("part_a").alias("part_a"), F.min("part").alias("part_b"))
+    )
+
+
+def _hidden_pairs(led: DataFrame, percent: int) -> DataFrame:
+    """Members (a, b) of one leader that may be alike though they share only shingles of
+    the leader and one of them is not linked with it. The other's set must then be
+    smaller than the leader's, and both must hold enough of the leader's shingles."""
+    step = lambda n: F.floor(F.log2(n) * 16)  # sizes within about 4 %
+    most = F.least(F.col("n_a") - 1, F.floor(F.col("common") * (100 + percent) / percent) - F.col("n_b"))
+    least = F.ceil(F.col("n_b") * percent / 100)
+    loose = led.where(~F.col("linked") & (least <= most)).select(
+        "a", F.col("b").alias("x"), F.col("n_b").alias("n_x"), F.col("common").alias("common_x"), F.col("part_b").alias("part_x"),
+        F.explode(F.sequence(step(least), step(most))).alias("step"),
+    )
+    small = led.where("n_b < n_a").select("a", "b", "n_b", "common", "part_b", step(F.col("n_b")).alias("step"))
+    enough = (100 + percent) * F.least("common", "common_x") >= percent * (F.col("n_b") + F.col("n_x"))
+    return loose.join(small, ["a", "step"]).where(enough & (F.col("part_b") != F.col("part_x"))).select(
+        F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")
+    )
+
+
+def _regroup(led: DataFrame, percent: int, last: bool) -> tuple[DataFrame, DataFrame]:
+    """What one leader's members share beyond the leader's own shingles: pairs (a, b) that
+    share enough by shingles of few members, and groups by the shingles of more.
+
+    Alike texts have ``percent`` of each one's shingles in common. Those that the leader
+    does not have are looked at from the rarest on: the first that a pair shares is either
+    one of few members, where each row makes at most ``FEW`` pairs, or all are of many
+    members, and one of the first of them makes a group. The ``last`` time, all are paired.
+    """
+    sizes = led.select("a", "n_b").distinct()
+    least = F.min(F.when(100 * F.col("n_c") >= percent * F.col("n_b"), F.col("n_c")))  # a partner's set is no smaller
+    sizes = sizes.join(sizes.toDF("a", "n_c"), "a").groupBy("a", "n_b").agg(least.alias("n_c"))
+    needed = F.ceil((F.col("n_b") + F.col("n_c")) * percent / (100 + percent))
+    led = led.join(sizes, ["a", "n_b"]).withColumn("needed", needed)
+    own = led.select("a", "b", "n_b", "common", "needed", "weight", "part_b", F.explode("own").alias("own"))
+    shared = own.groupBy("a", "own").agg(F.count("*").alias("holders")).where("holders > 1")
+    paired = F.lit(True) if last else F.col("holders") <= FEW
+    of_member = Window.partitionBy("a", "b")
+    others = F.col("n_b") - F.col("common") - F.count("*").over(of_member)  # shingles that no other member has
+    own = keep(
+        own.join(shared, ["a", "own"])
+        .withColumn("place", others + F.row_number().over(of_member.orderBy("holders", "own")))
+        .withColumn("frequent", F.count_if(~paired).over(of_member))
+        .withColumn("lacks", F.col("needed") - F.col("common"))
+        .where(paired | (F.col("place") <= F.col("n_b") - F.col("needed") + 1))
+    )
+    few = own.where(paired).select("a", "own", "b", "part_b", "lacks", "frequent")
+    other = few.toDF("a", "own", "c", "part_c", "lacks_c", "frequent_c")
+    pairs = (
+        few.join(other, ["a", "own"])
+        .where("b < c and part_b <> part_c")
+        .groupBy("a", "b", "c")
+        .agg(F.count("*").alias("both"), F.first(F.greatest("lacks", "lacks_c") - F.least("frequent", "frequent_c")).alias("least"))
+        .where("both >= least")
+        .select(F.col("b").alias("a"), F.col("c").alias("b"))
+    )
+    groups = own.where(~paired).select(
+        F.xxhash64("a", "own").alias("group"), F.col("b").alias("doc_id"), F.col("n_b").alias("n"), "weight", F.col("part_b").alias("part")
+    )
+    return pairs, groups
+
+
+def _links(met: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all documents alike enough among those that ``met`` under a key."""
+    alike = (100 + percent) * F.col("common") >= percent * (F.col("n_a") + F.col("n_b"))
+    weights = met.groupBy("doc_id").agg(F.sum("holders").alias("weight"))
+    groups = met.join(weights, "doc_id").select(F.col("key").alias("group"), "doc_id", "n", "weight", F.col("doc_id").alias("part"))
+    found, hidden = [], []
+    for turn in range(TURNS):
+        led = _overlaps(_led_pairs(groups), texts, size).withColumn("linked", alike)
+        led = keep(led.withColumn("part_b", F.when(F.col("linked"), F.col("part_a")).otherwise(F.col("part_b"))))
+        found.append(led.where("linked").select("a", "b"))
+        if led.isEmpty():
+            break
+        several = led.groupBy("a").agg(F.min("part_b").alias("low"), F.max("part_b").alias("high")).where("low < high").select("a")
+        led = led.join(several, "a", "left_semi")
+        hidden.append(_hidden_pairs(led, percent))
+        pairs, groups = _regroup(led, percent, last=turn == TURNS - 1)
+        hidden.append(pairs)
+    if hidden:
+        sizes = met.select("doc_id", "n").distinct()
+        pairs = reduce(DataFrame.union, hidden).distinct()
+        pairs = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b").select("a", "b", "n_a", "n_b")
+        found.append(_overlaps(pairs, texts, size).where(alike).select("a", "b"))
+    return reduce(DataFrame.union, found)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -129,24 +246,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     firsts = sketches.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     keys = firsts.select("doc_id", "n_shingles", F.posexplode("left_keys").alias("i", "l"), "right_keys").select(
         "doc_id", "n_shingles", "i", "l", F.posexplode("right_keys").alias("j", "r")
-    ).select(F.xxhash64("i", "l", "j", "r").alias("key"), "doc_id", "n_shingles")
-    tables = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last").drop("last")
+    ).select(F.xxhash64("i", "l", "j", "r").alias("key"), "doc_id", F.col("n_shingles").alias("n"))
+    tables = keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
     met = keep(keys.join(tables, "key"))
-    links = keep(_confirm(met.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct(), docs, size, percent))
+    texts = keep(docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi"))
 
-    joined = connected_components(links)
-    placed = met.join(joined, met["doc_id"] == joined["node"], "left").select(
-        "key", "doc_id", "n_shingles", "a", F.coalesce("component", "doc_id").alias("part")
-    )
-    apart = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    placed = keep(placed.join(apart, "key", "left_semi"))
-    other = placed.select("key", F.col("doc_id").alias("b"), F.col("part").alias("part_b"), F.col("n_shingles").alias("n_b"))
-    rest = placed.where("doc_id <> a").join(other, "key").where("part <> part_b and doc_id < b")
-    rest = rest.where(100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b"))  # sets of other sizes can't be alike
-    rest = rest.select(F.col("doc_id").alias("a"), "b").distinct()
-    more = keep(_confirm(rest, docs, size, percent))
-
-    parts = connected_components(links.union(more))
+    parts = connected_components(_links(met, texts, size, percent))
     found = members.join(parts, members["first_id"] == parts["node"], "left").groupBy("doc_id").agg(
         F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("component", "first_id")).alias("component_id")
     )
