@@ -2,18 +2,21 @@
 
 Three plain patterns come first: assignments such as ``password = ...``, access
 key ids, and long hexadecimal strings. They miss secrets that stand alone, so two
-Markov models of characters judge every other long run of letters and digits: one
-of random strings, counted over what the plain patterns found in the corpus, and
-one of ordinary words and identifiers, counted over a sample of its documents. A
-run is reported when the random model makes it ``least_odds`` times likelier.
-
-All of this is DataFrame expressions. Only matches leave their documents, never
-texts; a document's matches meet in one window to get their positions.
+Markov models of characters judge every other run of letters, digits and symbols of base64
+that has at least eight letters or digits: one of random strings, counted over
+what the plain patterns found in the corpus, and one of ordinary words, names and
+numbers, counted over a sample of its documents. A run is reported when the random
+model makes it ``least_odds`` times likelier. Shorter runs hold too little evidence.
+
+All of this is DataFrame expressions. Runs are judged inside their documents. Only
+matches leave those, never texts; a document's matches meet in one window to get
+their positions.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +30,18 @@ PATTERNS = {
     "assign": ASSIGN,
     "access": "AKIA[A-Z0-9]{16,}",
     "hex": "[0-9a-f]{24,}",
-    "random": "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}",
+    "random": "(?<![A-Za-z0-9+/_=-])(?=(?:[+/_=-]*+[A-Za-z0-9]){8})[A-Za-z0-9+/_=-]+",
 }
 PLAIN = ["assign", "access", "hex"]
 _ORDER = {kind: n for n, kind in enumerate(PATTERNS)}
-ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+# Runs made of words, capitals and numbers; random strings of mixed characters hardly ever are.
+ORDINARY = "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{6})(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[+/_=-])++(?![A-Za-z0-9])"
+UNUSUAL = 0.05  # the share of steps in ordinary strings that may be any, as in abbreviations and names
 
 
-def _matches(docs: DataFrame) -> DataFrame:
-    """Every match of every pattern: ``doc_id``, ``text_key``, ``kind``, ``found`` (the
+def _matches(docs: DataFrame, kinds: list[str]) -> DataFrame:
+    """Every match of the patterns of ``kinds``: ``doc_id``, ``text_key``, ``kind``, ``found`` (the
     matched string), and ``begin`` and ``end`` in code points."""
     text = F.col("text")
 
@@ -45,11 +51,11 @@ def _matches(docs: DataFrame) -> DataFrame:
         return F.struct(F.lit(_ORDER[kind]).alias("kind"), between.alias("between"), F.regexp_extract_all(text, pattern, 0).alias("found"))
 
     any_match = F.lit(False)
-    for pattern in PATTERNS.values():
-        any_match |= text.rlike(pattern)
+    for kind in kinds:
+        any_match |= text.rlike(PATTERNS[kind])
     one_each = (
         docs.where(any_match)
-        .select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(F.array(*map(parts, PATTERNS))).alias("m"))
+        .select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(F.array(*map(parts, kinds))).alias("m"))
         .select("doc_id", "text_key", "m.*")
         .distinct()  # repeated rows have the same matches
     )
@@ -75,18 +81,39 @@ def transition_odds(samples: DataFrame) -> DataFrame:
     labelled 0 (ordinary) of ``samples`` (value, label).
 
     After a rare first character, ordinary strings are taken to go on with what is common
-    in them, and random ones with any character alike.
+    in them, and random ones with any character alike. Repeated characters say nothing:
+    they are as rare in words as in keys, but fill placeholders. Any ordinary string may
+    stand in capitals now and then, so a tenth of the counts goes to capitals too.
     """
     counted = _steps(samples, "label").groupBy("step").agg(*[F.count_if(F.col("label") == k).alias(f"n{k}") for k in (0, 1)])
     letters = F.explode(F.split(F.lit(ALPHABET), ""))
     grid = samples.sparkSession.range(1).select(letters.alias("a")).select("a", letters.alias("b")).select("a", "b", F.concat("a", "b").alias("step"))
-    counts = grid.join(counted, "step", "left").na.fill(0)
+    in_small = F.max(F.when(F.col("step") == F.lower("step"), F.col("n0"))).over(Window.partitionBy(F.lower("step")))
+    capitals = F.when(F.col("step").rlike("[A-Z]{2}"), in_small / 10).otherwise(0)
+    counts = grid.join(counted, "step", "left").na.fill(0).withColumn("n0", F.col("n0") + capitals)
 
     total = lambda n, *by: F.sum(n).over(Window.partitionBy(*by))  # over a table of a fixed number of rows
     common = (total("n0", "b") + 0.5) / (total("n0", F.lit(0)) + 0.5 * len(ALPHABET))
     ordinary = (F.col("n0") + 10 * common) / (total("n0", "a") + 10)
     random = (F.col("n1") + 1) / (total("n1", "a") + len(ALPHABET))
-    return counts.select("step", (F.ln(random) - F.ln(ordinary)).alias("odds"))
+    odds = F.ln(random) - F.ln((1 - UNUSUAL) * ordinary + UNUSUAL / len(ALPHABET))
+    return counts.select("step", F.when(F.col("a") == F.col("b"), 0.0).otherwise(odds).alias("odds"))
+
+
+def _judge(odds: DataFrame) -> Callable[[Column], Column]:
+    """The sum of ``odds`` (``transition_odds``) over a string's steps, as an expression.
+    Steps from or to a symbol count nothing, as symbols also join words and draw lines."""
+    table = [0.0] * (128 * 128)
+    for r in odds.collect():  # as many rows as there are pairs of characters
+        table[ord(r["step"][0]) * 128 + ord(r["step"][1])] = r["odds"]
+    by_step = F.split(F.lit(",".join(f"{x:.4g}" for x in table)), ",").cast("array<double>")
+    start = F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("odds"))
+
+    def step(so_far: Column, char: Column) -> Column:
+        code = F.ascii(char)
+        return F.struct(code.alias("last"), (so_far["odds"] + F.get(by_step, so_far["last"] * 128 + code)).alias("odds"))
+
+    return lambda value: F.aggregate(F.split(value, ""), start, step, lambda end: end["odds"])
 
 
 def find_secrets(docs: DataFrame, sample_documents: int = 5000, least_odds: float = 1000.0) -> DataFrame:
@@ -100,17 +127,21 @@ def find_secrets(docs: DataFrame, sample_documents: int = 5000, least_odds: floa
     leading underscore.
     """
     (name,) = free_names(docs, "secrets")
-    matches = keep(_matches(docs.select("doc_id", "text").where("text is not null")))
+    texts = docs.select("doc_id", "text").where("text is not null")
+    plain = keep(_matches(texts, PLAIN))
     is_plain = F.col("kind") < _ORDER["random"]
     secret = F.when(F.col("kind") == _ORDER["assign"], F.regexp_extract("found", ASSIGN, 2)).otherwise(F.col("found"))
     picked = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
     chosen = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left_semi")  # the texts stay where they are
     without = F.col("text")
-    for kind in PATTERNS:  # what is to be judged is no sample of either kind
+    for kind in PLAIN:
         without = F.regexp_replace(without, PATTERNS[kind], " ")
-    ordinary = chosen.select(F.explode(F.regexp_extract_all(without, F.lit("[A-Za-z][A-Za-z0-9_/-]{5,}"), 0)).alias("value"))
-    samples = matches.where(is_plain).select(secret.alias("value"), F.lit(1).alias("label")).distinct().union(ordinary.select("value", F.lit(0)))
-    odds = F.broadcast(transition_odds(samples))  # as many rows as there are pairs of characters
+    ordinary = chosen.select(F.explode(F.regexp_extract_all(without, F.lit(ORDINARY), 0)).alias("value"))
+    samples = plain.select(secret.alias("value"), F.lit(1).alias("label")).distinct().union(ordinary.select("value", F.lit(0)))
+    odds = _judge(transition_odds(samples))
+    is_secret = lambda run: odds(run) >= math.log(least_odds)
+    suspect = texts.where(F.exists(F.regexp_extract_all("text", F.lit(PATTERNS["random"]), 0), is_secret))
+    matches = plain.union(_matches(suspect, ["random"]).where(is_secret(F.col("found"))))
 
     by_text = ["doc_id", "text_key"]
     in_order = Window.partitionBy(*by_text).orderBy("begin", "kind")
@@ -121,15 +152,8 @@ def find_secrets(docs: DataFrame, sample_documents: int = 5000, least_odds: floa
         F.min(F.when(is_plain, F.col("begin"))).over(after).alias("next_begin"),
     ).where("kind = %d and coalesce(last_end, 0) <= begin and coalesce(next_begin, end) >= end" % _ORDER["random"])
     where = [*by_text, "kind", "begin", "end"]
-    judged = (
-        _steps(free.withColumn("value", F.col("found")), *where)
-        .join(odds, "step")
-        .groupBy(*where)
-        .agg(F.sum("odds").alias("odds"))
-        .where(F.col("odds") >= math.log(least_odds))
-    )
     spans = (
-        matches.where(is_plain).select(*where).union(judged.select(*where))
+        plain.select(*where).union(free.select(*where))
         .groupBy(*by_text)
         .agg(F.array_sort(F.collect_list(F.struct("begin", "kind", "end"))).alias("spans"))
         .select(

@@ -42,6 +42,15 @@ def test_equals_plain_search_and_adds_random_strings(spark):
     assert {i: x for i, x in extra.items() if x} == {52: ["Zk3vQ9xLm2RtY7pWd4NsB8hJ"]}
 
 
+def test_finds_keys_of_letters_alone_and_short_ones_but_no_names_or_numbers(spark):
+    keys = ["ZkvQxLmRtYpWdNsBhJcG", "qT7vXz2LkW9mBr4H", "HgXwPzKqVbTjRmYf"]
+    ordinary = ["understandable", "release_notes_for_version_2024", "4363361756619572", "--------------------", "XXXXXXXXXXXXXXXX", "getOrdinaryFlowerNames", "ORDINARY/GARDENERS"]
+    texts = TEXTS | {100 + i: f"the gardener kept {x} beside the flowers" for i, x in enumerate(keys + ordinary)}
+    texts |= {200 + i: f"ordinary people understand readable gardening notes in {1990 + i} and {10**7 + 7919 * i}" for i in range(40)}
+    rows = [r for r in find_secrets(documents(spark, texts)).collect() if r.doc_id >= 100]
+    assert sorted(r.text[s.begin : s.end] for r in rows for s in r.secrets) == sorted(keys)
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     text = f"token={HEX[1]}"
     docs = documents(spark, [(1, text), (1, text), (None, text), (1, "none")]).withColumn("secrets", F.lit("mine"))
