@@ -29,27 +29,29 @@ def _words(docs: DataFrame, *also: str) -> DataFrame:
     return docs.select(*also, F.explode(F.split("text", r"\s+")).alias("word")).where("word <> ''")
 
 
-def domain_shares(docs: DataFrame, labelled: DataFrame, max_labelled: int = 10_000, vocabulary: int = 4096) -> tuple[DataFrame, list[str]]:
+def domain_shares(docs: DataFrame, labelled: DataFrame, max_per_domain: int = 10_000, vocabulary: int = 4096) -> tuple[DataFrame, list[str]]:
     """``(doc_id, n_words, shares)`` for each document with words, and the domains that
     ``shares`` refer to.
 
-    ``labelled`` has ``doc_id`` and ``domain``. The classifier is fitted to at most
-    ``max_labelled`` of its documents, chosen by a hash of their id, and knows the
-    ``vocabulary`` most frequent words of those.
+    ``labelled`` has ``doc_id`` and ``domain``. All its domains count, however rare. The
+    classifier is fitted to about ``max_per_domain`` documents of each, chosen by a hash
+    of their id, or to all if there are fewer. It knows the ``vocabulary`` words that are
+    most frequent within the domains, so that rare domains have known words too.
     """
-    chosen = (
-        labelled.where("doc_id is not null and domain is not null")
-        .select(F.col("doc_id").alias("labelled_doc"), F.col("domain").cast("string").alias("domain"))
-        .orderBy(F.xxhash64("labelled_doc"), "labelled_doc", "domain").limit(max_labelled)
-    )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_doc"))
-    counted = keep(_words(texts, "domain").groupBy("word", "domain").count())
-    sizes = {r["domain"]: r["n"] for r in chosen.groupBy("domain").agg(F.count("*").alias("n")).collect()}
+    named = labelled.where("doc_id is not null and domain is not null").select(F.col("doc_id").alias("labelled_doc"), F.col("domain").cast("string").alias("domain"))
+    counts = keep(named.groupBy("domain").agg(F.count("*").alias("n")))
+    sizes = {r["domain"]: r["n"] for r in counts.collect()}
     domains = sorted(sizes)
     if not domains:
         return docs.sparkSession.createDataFrame([], "doc_id long, n_words long, shares array<double>"), []
+    place = F.pmod(F.xxhash64("labelled_doc"), F.lit(1 << 30)) / float(1 << 30)
+    chosen = named.join(F.broadcast(counts), "domain").where(place * F.col("n") < max_per_domain).select("labelled_doc", "domain").distinct()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_doc"))
+    counted = keep(_words(texts, "domain").groupBy("word", "domain").count())
+    seen = {r["domain"]: r["n"] for r in counted.groupBy("domain").agg(F.sum("count").alias("n")).collect()}
     of_domain = [F.sum(F.when(F.col("domain") == d, F.col("count")).otherwise(0)) for d in domains]
-    known = counted.groupBy("word").agg(F.sum("count").alias("all"), F.array(*of_domain).alias("n")).orderBy(F.desc("all"), "word").limit(vocabulary)
+    frequency = sum((F.col("n")[k] / float(seen.get(d, 0) + vocabulary) for k, d in enumerate(domains)), F.lit(0.0))
+    known = counted.groupBy("word").agg(F.array(*of_domain).alias("n")).orderBy(frequency.desc(), "word").limit(vocabulary)
     known = keep(known)
     totals = known.agg(*[F.sum(F.col("n")[k]) for k in range(len(domains))]).first()
     chances = [F.ln((F.col("n")[k] + 0.5) / F.lit((totals[k] or 0) + 0.5 * vocabulary)).alias(f"c{k}") for k in range(len(domains))]

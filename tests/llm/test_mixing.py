@@ -33,6 +33,16 @@ def test_expected_words_meet_targets(spark):
     assert words_of(full, "a") == pytest.approx(words_of(full, "b"), rel=0.01)
 
 
+def test_rare_domain_of_a_large_table_is_mixed_in(spark):
+    ids = spark.range(12_000).select(F.col("id").alias("doc_id"))
+    rare = [r.doc_id for r in ids.orderBy(F.xxhash64("doc_id").desc()).limit(3).collect()]
+    domain = F.when(F.col("doc_id").isin(rare), "b").otherwise("a")
+    docs = ids.withColumn("text", F.when(domain == "b", " ".join(WORDS["b"] * 4)).otherwise(" ".join(WORDS["a"] * 4)))
+    rows = mixing_rates(docs, ids.withColumn("domain", domain), {"a": 3, "b": 1}).collect()
+    assert min(r.domain_shares.get("b", 0) for r in rows if r.doc_id in rare) > 0.9
+    assert words_of(rows, "b") == pytest.approx(60_000, rel=0.01)
+
+
 def test_repeats_follow_rates(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), (F.col("id") % 3 * 0.75).alias("rate"))
     counts = {r.rate: r["count"] for r in repeat_by_rate(docs).groupBy("rate").count().collect()}
