@@ -9,12 +9,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pluvio.plans import current, extremes, ingest, labels, landings, nowcast, observations, quality, temperature, wind
+from pluvio.plans import climate, current, extremes, ingest, labels, landings, nowcast, observations, quality, storms, temperature, wind
 
 
 def reports() -> dict:
     """Report name -> job taking (spark, tables folder)."""
-    modules = [temperature, wind, extremes, labels, observations, landings, current, ingest, nowcast, quality]
+    modules = [temperature, wind, extremes, labels, observations, landings, current, ingest, nowcast, quality, climate, storms]
     out = {}
     for module in modules:
         for attr in dir(module):

@@ -5,6 +5,8 @@
   use.
 - ``duplicate_readings``: station times loaded more than once, separating
   identical copies from reloads whose values changed.
+- ``neighbor_temperature_check``: how far each station's temperature strays from
+  that of the stations around it, to find sensors that quality flags miss.
 - ``station_registry_audit``: per station, how it is registered and whether
   it reports, to find unregistered, conflicting and silent stations.
 """
@@ -15,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio import schema as S
+from pluvio.functions.places import Grid, distance_km
 from pluvio.functions.time import OBS_TIME, time_gap_seconds
 from pluvio.operators.joins import STATION_METADATA
 from pluvio.plans.labels import station_neighbors
+from pluvio.session import keep
 from pluvio.sources import tables
 
 GAP_MINUTES = 15.0
+NEIGHBOR_KM = 25.0
 
 
 def observation_gaps(measurements: DataFrame, min_minutes: float = GAP_MINUTES) -> DataFrame:
@@ -55,6 +60,46 @@ def duplicate_readings(measurements: DataFrame) -> DataFrame:
     return per_time.where(F.col("row_count") > 1)
 
 
+def station_positions(measurements: DataFrame) -> DataFrame:
+    """Each station's position as its latest reading that has one reports it, whatever its QC status."""
+    placed = measurements.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    latest = F.max(F.struct(OBS_TIME, "id", "latitude", "longitude")).alias("latest")
+    return placed.groupBy("station_id").agg(latest).select("station_id", "latest.latitude", "latest.longitude")
+
+
+def station_neighbors_within(positions: DataFrame, reach_km: float) -> DataFrame:
+    """``station_id`` and ``neighbor_id`` for all other stations within ``reach_km``."""
+    grid = Grid(reach_km)
+    asking = positions.withColumn("cell", F.explode(grid.cells_within_reach("latitude", "longitude")))
+    there = positions.select(F.col("station_id").alias("neighbor_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+                             grid.cell("latitude", "longitude").alias("cell"))
+    near = distance_km("latitude", "longitude", "lat", "lon") <= reach_km
+    return asking.join(there, "cell").where(near & (F.col("station_id") != F.col("neighbor_id"))).select("station_id", "neighbor_id")
+
+
+def neighbor_temperature_check(measurements: DataFrame, reach_km: float = NEIGHBOR_KM) -> DataFrame:
+    """Per station and UTC month: in how many hours it could be compared with other
+    stations within ``reach_km``, and by how much its hourly mean temperature was above
+    the median of theirs, on average and in absolute terms.
+
+    Hourly means are taken over QC-passed readings. They shrink the readings about
+    twelvefold before each is sent to the station's neighbors, whose number the
+    ground covered by ``reach_km`` bounds.
+    """
+    hour = F.floor(F.unix_micros("obs_time_utc") / 3_600_000_000)
+    used = (F.col("qc_status") == 1) & F.col("temperature_avg").isNotNull() & F.col("obs_time_utc").isNotNull()
+    hourly = keep(measurements.where(used).groupBy("station_id", hour.alias("hour")).agg(F.avg("temperature_avg").alias("value")))
+    pairs = station_neighbors_within(station_positions(measurements), reach_km)
+    around = hourly.withColumnRenamed("station_id", "neighbor_id").join(pairs, "neighbor_id")
+    around = around.groupBy("station_id", "hour").agg(F.median("value").alias("around"))
+    deviation = F.col("value") - F.col("around")
+    month = F.trunc(F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int")), "month")
+    return hourly.join(around, ["station_id", "hour"]).groupBy("station_id", month.alias("month")).agg(
+        F.count("*").alias("compared_hours"), F.round(F.avg(deviation), 6).alias("mean_deviation"),
+        F.round(F.avg(F.abs(deviation)), 6).alias("mean_abs_deviation"),
+    )
+
+
 def station_registry_audit(measurements: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per station id found in the registry or the observations.
 
@@ -93,6 +138,10 @@ def run_duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_readings(tables.read_measurements(spark, tables_dir))
 
 
+def run_neighbor_temperature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return neighbor_temperature_check(tables.read_measurements(spark, tables_dir))
+
+
 def run_station_registry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_registry_audit(tables.read_measurements(spark, tables_dir), tables.read_stations(spark, tables_dir))
 
@@ -118,6 +167,26 @@ SELECT station_id, obs_time_local, COUNT(*) AS row_count,
 FROM measurements GROUP BY station_id, obs_time_local HAVING COUNT(*) > 1
 """
 
+NEIGHBOR_TEMPERATURE_CHECK_SQL = """
+WITH hourly AS (
+  SELECT station_id, date_trunc('hour', obs_time_utc AT TIME ZONE 'UTC') AS hour, AVG(temperature_avg) AS value
+  FROM measurements WHERE qc_status = 1 AND temperature_avg IS NOT NULL AND obs_time_utc IS NOT NULL GROUP BY 1, 2
+), places AS (
+  SELECT station_id, radians(FIRST(latitude ORDER BY obs_time_local DESC, id DESC)) AS lat,
+         radians(FIRST(longitude ORDER BY obs_time_local DESC, id DESC)) AS lon
+  FROM measurements WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1
+), pairs AS (
+  SELECT a.station_id, b.station_id AS neighbor_id FROM places a JOIN places b ON a.station_id <> b.station_id
+  WHERE 2 * 6371 * asin(least(1, sqrt(pow(sin((b.lat - a.lat) / 2), 2)
+        + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)))) <= 25
+), around AS (
+  SELECT p.station_id, hour, MEDIAN(value) AS around FROM pairs p JOIN hourly h ON h.station_id = p.neighbor_id GROUP BY 1, 2
+)
+SELECT station_id, CAST(date_trunc('month', hour) AS DATE) AS month, COUNT(*) AS compared_hours,
+       round(AVG(value - around), 6) AS mean_deviation, round(AVG(abs(value - around)), 6) AS mean_abs_deviation
+FROM hourly JOIN around USING (station_id, hour) GROUP BY 1, 2
+"""
+
 STATION_REGISTRY_AUDIT_SQL = """
 WITH reg AS (
   SELECT station_id, COUNT(*) AS registrations

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from pluvio.plans import labels, quality, temperature
+from pluvio.plans import climate, labels, quality, temperature
 from tests.helpers import assert_matches_sql
 
 
 @pytest.mark.parametrize("run,sql", [
     (labels.run_daily_cadence_quality, labels.DAILY_CADENCE_QUALITY_SQL),
     (quality.run_observation_gaps, quality.OBSERVATION_GAPS_SQL),
+    (quality.run_neighbor_temperature_check, quality.NEIGHBOR_TEMPERATURE_CHECK_SQL),
+    (climate.run_peak_rainfall_by_duration, climate.PEAK_RAINFALL_BY_DURATION_SQL),
     (temperature.run_daily_temperature_report, temperature.DAILY_TEMPERATURE_REPORT_SQL),
 ])
 def test_daylight_saving_zone(spark, sf0001, run, sql):
