@@ -17,6 +17,11 @@ def local_date(t: str | Column = OBS_TIME) -> Column:
     return F.to_date(_col(t))
 
 
+def utc_date(t: str | Column = "obs_time_utc") -> Column:
+    """The UTC date of a point in time, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(t)) / 86_400_000_000).cast("int"))
+
+
 def calendar_parts(t: str | Column = OBS_TIME) -> dict[str, Column]:
     """Integer month, day of month, hour and minute of a wall-clock time."""
     t = _col(t)

@@ -2,23 +2,26 @@
 
 ``ingest_history`` flattens every accepted landing into the 35 canonical
 columns with landing lineage and a global 0-based ``row_index``.
-``ingest_landings`` is the resumable writer: it appends the rows of landings
-not yet ingested to the observations table and their rejects to a quarantine
+``ingest_landings`` is the resumable writer: it adds the rows of landings
+not yet in its ledger to the observations table and their rejects to a quarantine
 table, so a job stopped midway and started again neither skips nor repeats a
 landing. ``plan_history_exports`` cuts the flattened rows into one indexed
 export per fetch plan, and ``upsert_measurements`` merges fresh rows into an
-existing observations table by station and UTC time.
+existing observations table by station and UTC time; ``merge_into_measurements``
+does so for a stored table, of which it rewrites only the dates that change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio import schema as S
+from pluvio.functions.time import utc_date
 from pluvio.operators.windows import with_row_index
-from pluvio.sources import tables
 from pluvio.session import keep
+from pluvio.sources import tables
+from pluvio.sources.dated_table import DatedTable
 from pluvio.sources.payloads import (
     flatten_history,
     history_landing_status,
@@ -27,7 +30,8 @@ from pluvio.sources.payloads import (
     rejected_history_payloads,
 )
 from pluvio.sources.requests import history_requests
-from pluvio.sources.sinks import write_indexed_csv, write_table
+from pluvio.sources.sinks import write_indexed_csv
+from pluvio.streaming.state import BatchLog, complete_batches
 
 LINEAGE = ["source", "fetched_at", "item_index"]
 OBSERVATION_COLUMNS = [*LINEAGE, *S.CANONICAL_COLUMNS, "tz", "epoch"]
@@ -63,30 +67,43 @@ def export_name(station: F.Column, start: F.Column, end: F.Column) -> F.Column:
 
 
 def ingest_landings(spark: SparkSession, payloads: DataFrame, observations_path: str, quarantine_path: str,
-                    exports_path: str | None = None) -> None:
-    """Append not-yet-ingested landings to the observations and quarantine
-    tables; optionally write indexed CSV exports, one per station and the
-    date range of its landings.
-
-    A landing counts as done once its rows (or, for a reject, its quarantine
-    row) are in the tables; each write is one committed Spark job, so a run
-    stopped before a write leaves nothing of it and the next run redoes it.
+                    exports_path: str | None = None, ledger_path: str | None = None) -> int:
+    """Add the landings not yet ingested to the observations and quarantine tables, and
+    return how many there were; optionally write indexed CSV exports.
+
+    The ledger (``<observations_path>-ledger`` by default) lists every finished landing,
+    those with an empty array too, so no body is parsed twice. Each run writes one
+    ``batch`` of rows, one of rejects, and last its part of the ledger: a run stopped
+    before that is done anew under the same number.
+
+    Exports hold all rows of each station that got new ones since the last exports, one
+    folder per station and the date range of its landings, below the run's ``batch``.
     """
-    pending = payloads
-    for path, keys in ((observations_path, ["source", "fetched_at"]), (quarantine_path, ["source", "fetched_at"])):
-        done = _existing(spark, path, keys)
-        if done is not None:
-            pending = pending.join(done, keys, "left_anti")
-    pending = pending.persist()
-    try:
-        rejects = rejected_history_payloads(pending)
-        rows = flatten_history(pending)
-        write_table(rows, observations_path, mode="append")
-        write_table(rejects, quarantine_path, mode="append")
-    finally:
-        pending.unpersist()
+    keys = ["source", "fetched_at"]
+    observations = BatchLog(spark, observations_path, _ddl(flatten_history(payloads)))
+    quarantine = BatchLog(spark, quarantine_path, _ddl(rejected_history_payloads(payloads)))
+    ledger = BatchLog(spark, ledger_path or f"{observations_path.rstrip('/')}-ledger", "source STRING, fetched_at TIMESTAMP, item_count BIGINT")
+    finished = complete_batches(spark, ledger.root)
+    newest = finished[-1] if finished else -1
+    parsed = keep(parse_landings(payloads.join(ledger.read().select(*keys), keys, "left_anti")))
+    added = parsed.count()
+    if added:
+        newest += 1
+        observations.write(flatten_history(parsed), newest)
+        quarantine.write(rejected_history_payloads(parsed), newest)
+        ledger.write(history_landing_status(parsed).select(*keys, "item_count").distinct(), newest)
     if exports_path:
-        write_station_exports(spark.read.parquet(observations_path), exports_path)
+        exported = complete_batches(spark, exports_path)
+        changed = observations.read(after=exported[-1] if exported else None, through=newest).select(F.col("station_id").alias("changed")).distinct()
+        if not changed.isEmpty():
+            rows = observations.read(through=newest)
+            rows = rows.join(changed, rows["station_id"].eqNullSafe(changed["changed"]), "left_semi")
+            write_station_exports(rows, f"{exports_path.rstrip('/')}/batch={newest}")
+    return added
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
 def write_station_exports(rows: DataFrame, path: str) -> None:
@@ -104,15 +121,6 @@ def write_station_exports(rows: DataFrame, path: str) -> None:
     write_indexed_csv(indexed.select("export_name", "row_index", *OBSERVATION_COLUMNS), path, partition_by=["export_name"])
 
 
-def _existing(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(*keys).distinct()
-    except Exception as err:  # a table that does not exist yet has no rows
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def plan_history_exports(plans: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per fetch plan, the canonical rows of its requested days: for each day,
     the items of the latest accepted landing (by fetch time, then source),
@@ -155,26 +163,36 @@ def upsert_measurements(target: DataFrame, payloads: DataFrame) -> DataFrame:
     ids above the table's largest, so merging the same input again changes
     nothing.
     """
+    return _merged(target, _latest_incoming(payloads), target.agg(F.coalesce(F.max("id"), F.lit(0))).scalar())
+
+
+_KEY = ["station_id", "obs_time_utc"]
+
+
+def _latest_incoming(payloads: DataFrame) -> DataFrame:
+    """The one row that counts for each incoming station and UTC time, kept for several uses."""
     incoming = flatten_history(payloads).where(F.col("station_id").isNotNull() & F.col("obs_time_utc").isNotNull())
     pick = F.max(F.struct("fetched_at", "item_index", *S.CANONICAL_COLUMNS)).alias("__r")
-    latest = incoming.groupBy("station_id", "obs_time_utc").agg(pick)
-    # One row per incoming key, used three times below: kept once.
-    latest = keep(latest.select(*[F.col(f"__r.{c}").alias(c) for c in S.CANONICAL_COLUMNS]))
-    key = ["station_id", "obs_time_utc"]
+    latest = incoming.groupBy(*_KEY).agg(pick)
+    return keep(latest.select(*[F.col(f"__r.{c}").alias(c) for c in S.CANONICAL_COLUMNS]))
+
+
+def _merged(target: DataFrame, latest: DataFrame, top: Column) -> DataFrame:
+    """``target`` with the ``latest`` rows in place of those of the same key; new keys get
+    ids above ``top``."""
     # Only target rows whose key is incoming matter for the replaced ids, so
     # the grouping runs on the semi-join of the target with the incoming keys.
     target_keys = (
         target.where(F.col("obs_time_utc").isNotNull())
-        .join(latest.select(*key), key, "left_semi")
-        .groupBy(*key)
+        .join(latest.select(*_KEY), _KEY, "left_semi")
+        .groupBy(*_KEY)
         .agg(F.min("id").alias("__old_id"))
     )
-    kept = target.join(latest.select(*key), key, "left_anti")
-    merged = latest.join(target_keys, key, "left")
-    top = target.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    kept = target.join(latest.select(*_KEY), _KEY, "left_anti")
+    merged = latest.join(target_keys, _KEY, "left")
     new_keys = merged.where(F.col("__old_id").isNull())
     new_keys = with_row_index(
-        new_keys.withColumn("__day", F.to_date("obs_time_utc")), [], key, [["station_id"], ["station_id", "__day"]], "__n"
+        new_keys.withColumn("__day", F.to_date("obs_time_utc")), [], _KEY, [["station_id"], ["station_id", "__day"]], "__n"
     ).drop("__day")
     new_keys = new_keys.withColumn("id", top + F.col("__n") + 1)
     replaced = merged.where(F.col("__old_id").isNotNull()).withColumn("id", F.col("__old_id"))
@@ -182,34 +200,46 @@ def upsert_measurements(target: DataFrame, payloads: DataFrame) -> DataFrame:
     return kept.select(*cols).unionByName(replaced.select(*cols)).unionByName(new_keys.select(*cols))
 
 
+def measurements_table(spark: SparkSession, table_root: str) -> DatedTable:
+    """The observations table stored below ``table_root``, by UTC date."""
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.MEASUREMENTS_SCHEMA.fields)
+    return DatedTable(spark, table_root, ddl, utc_date())
+
+
+def _changed_days(current: DataFrame, latest: DataFrame) -> list:
+    """UTC dates on which some incoming row is new, differs from the stored one, or stands
+    for several."""
+    values = F.struct(*S.CANONICAL_COLUMNS)
+    stored = current.groupBy(*_KEY).agg(F.count("*").alias("n"), F.min(values).alias("stored"))
+    same = (F.col("n") == 1) & F.col("stored").eqNullSafe(values)
+    changed = latest.join(stored, _KEY, "left").where(~F.coalesce(same, F.lit(False)))
+    return [r[0] for r in changed.select(utc_date()).distinct().collect()]
+
+
 def merge_into_measurements(spark: SparkSession, table_root: str, payloads: DataFrame,
                             initial: DataFrame | None = None) -> int:
-    """Merge landed history rows into a stored observations table.
-
-    The table lives under ``table_root`` as numbered complete versions; a
-    merge reads the newest one (or ``initial`` for a new table), applies
-    ``upsert_measurements`` and writes the next version. A stop before the
-    write finishes leaves no complete version, so the next run redoes the
-    merge, and merging the same input again yields the same rows. Returns the
-    version written.
-    """
-    from pluvio.streaming.state import VersionedTable, complete_batches
+    """Merge landed history rows into a stored observations table (see ``upsert_measurements``).
 
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.MEASUREMENTS_SCHEMA.fields)
-    table = VersionedTable(spark, table_root, ddl)
-    done = complete_batches(spark, table_root)
-    current = table.latest() if done else (initial if initial is not None else table.latest())
-    version = (done[-1] + 1) if done else 0
-    table.write(upsert_measurements(current, payloads), version)
-    return version
+    Only the UTC dates of incoming rows are read, and only those on which something
+    changes are written again; merging the same input twice writes no rows. A new table
+    starts from ``initial``. A merge that stops midway leaves the last version in place,
+    and the next one does its work. Returns the version committed.
+    """
+    table = measurements_table(spark, table_root)
+    if table.version() is None:
+        start = spark.createDataFrame([], S.MEASUREMENTS_SCHEMA) if initial is None else initial
+        return table.replace(upsert_measurements(start, payloads))
+    latest = _latest_incoming(payloads)
+    touched = [r[0] for r in latest.select(utc_date()).distinct().collect()]
+    days = _changed_days(table.read(touched), latest)
+    if not days:
+        return table.replace(None)
+    return table.replace(_merged(table.read(days), latest.where(utc_date().isin(days)), F.lit(table.top_id())), days)
 
 
 def read_measurements_version(spark: SparkSession, table_root: str) -> DataFrame:
-    """The newest complete version of a table written by ``merge_into_measurements``."""
-    from pluvio.streaming.state import VersionedTable
-
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.MEASUREMENTS_SCHEMA.fields)
-    return VersionedTable(spark, table_root, ddl).latest()
+    """The newest version of a table written by ``merge_into_measurements``."""
+    return measurements_table(spark, table_root).read()
 
 
 def run_ingest_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -185,8 +185,10 @@ def flatten_current(payloads: DataFrame, extra_fields: Sequence[str] = ()) -> Da
 
 def rejected_history_payloads(payloads: DataFrame) -> DataFrame:
     """History landings that cannot be used, with the reason and the
-    station-day their path names."""
-    judged = judge_landings(payloads).where(F.col("reason").isNotNull())
+    station-day their path names. Takes raw landings or the output of
+    ``parse_landings``."""
+    judged = payloads if "reason" in payloads.columns else judge_landings(payloads)
+    judged = judged.where(F.col("reason").isNotNull())
     parts = history_path_parts()
     return judged.select("source", "fetched_at", parts["station_id"].alias("station_id"),
                          parts["request_date"].alias("request_date"), "reason")
