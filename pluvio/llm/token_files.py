@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,33 +29,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pluvio.llm.tables import read_documents
-from pluvio.llm.textblocks import TextBlock, WordIds, blocks, per_text_sum
+from pluvio.llm.textblocks import TextBlock, blocks, per_text_sum, ragged
 from pluvio.session import checkpoint_root
 
-_encoders: dict[str, WordIds] = {}
+MEMORY_BYTES = 48 << 20  # of remembered words in each Python worker
 
 
-def _encoder(path: str) -> tuple[WordIds, int]:
+class WordMemory:
+    """The ids of words met before, in flat arrays: about 30 bytes a word.
+
+    ``encode`` takes words as bytes and gives all their ids in a row and how many each
+    has. When the arrays outgrow ``limit`` bytes, all but the current words are forgotten.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = MEMORY_BYTES):
+        self.encode, self.limit = encode, limit
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys, self.starts, self.lengths = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32)
+        self.ids = np.empty(0, np.int32)
+
+    def n_bytes(self) -> int:
+        return sum(x.nbytes for x in (self.keys, self.starts, self.lengths, self.ids))
+
+    def look_up(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the given words in a row, and how many each has."""
+        hashes, first, which = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
+        if self.n_bytes() > self.limit:
+            self.forget()
+        at = np.searchsorted(self.keys, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.keys)
+        new[inside] = self.keys[at[inside]] != hashes[inside]
+        if new.any():
+            raw = block.data.tobytes()
+            ids, lengths = self.encode([raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            begins = len(self.ids) + np.cumsum(lengths) - lengths
+            self.keys, self.starts, self.lengths = (
+                np.insert(old, at[new], added) for old, added in ((self.keys, hashes[new]), (self.starts, begins), (self.lengths, lengths))
+            )
+            self.ids = np.concatenate([self.ids, ids])
+            at = np.searchsorted(self.keys, hashes)
+        lengths = self.lengths[at[which]].astype(np.int64)
+        return self.ids[ragged(self.starts[at[which]], lengths)], lengths
+
+
+_encoders: dict[str, tuple[WordMemory, int]] = {}
+
+
+def _encoder(path: str) -> tuple[WordMemory, int]:
     """A worker's encoder for a tokenizer file whose pieces never cross white space, and its vocabulary size."""
     if path not in _encoders:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
 
-        def encode(batch: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        def encode(batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             found = [e.ids for e in tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in batch], add_special_tokens=False)]
-            return np.fromiter((i for x in found for i in x), np.int32), np.fromiter(map(len, found), np.int64), np.empty((len(found), 0))
+            return np.fromiter((i for x in found for i in x), np.int32), np.fromiter(map(len, found), np.int64)
 
-        words = WordIds(encode, most=1_200_000)
-        words.size = tokenizer.get_vocab_size()
-        _encoders[path] = words
-    return _encoders[path], _encoders[path].size
+        _encoders[path] = WordMemory(encode), tokenizer.get_vocab_size()
+    return _encoders[path]
 
 
-def encode_texts(block: TextBlock, words: WordIds, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(block: TextBlock, words: WordMemory, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each with the end id after it, and how many each has."""
     starts, ends, pointers = block.words()
-    ids, lengths, _ = words.look_up(block, starts, ends)
+    ids, lengths = words.look_up(block, starts, ends)
     sizes = per_text_sum(lengths, pointers)
     return np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
 

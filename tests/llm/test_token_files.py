@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from pluvio.llm.token_files import read_file, read_token_documents, run_token_files, write_token_files
+from pluvio.llm.textblocks import TextBlock
+from pluvio.llm.token_files import WordMemory, read_file, read_token_documents, run_token_files, write_token_files
 from tests.llm.samples import documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -67,3 +68,19 @@ def test_repeated_null_and_no_rows(spark, scratch):
 def test_job_over_stored_tables(spark, odd_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
     assert as_dict(run_token_files(spark, odd_dir)) == expected(texts)
+
+
+def test_word_memory_forgets_and_stays_right():
+    asked = []
+
+    def encode(batch):
+        asked.extend(batch)
+        return np.concatenate([np.frombuffer(w, np.uint8).astype(np.int32) for w in batch]), np.array([len(w) for w in batch])
+
+    memory = WordMemory(encode, limit=400)
+    for texts in (["b a b", "ab  a"], ["a b ab", ""], [" ".join(f"w{k}" for k in range(40))], ["a w7 a"]):
+        block = TextBlock(pa.array(texts))
+        starts, ends, _ = block.words()
+        ids, lengths = memory.look_up(block, starts, ends)
+        assert bytes(ids.astype(np.uint8)) == b"".join("".join(texts).encode().split()) and lengths.sum() == len(ids)
+    assert len(asked) == 45 and set(asked[:3]) == {b"a", b"ab", b"b"} and set(asked[-2:]) == {b"a", b"w7"}
