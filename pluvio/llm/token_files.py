@@ -18,6 +18,7 @@ A lost task writes its files anew.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -33,6 +34,9 @@ from pluvio.llm.textblocks import TextBlock, blocks, per_text_sum, ragged
 from pluvio.session import checkpoint_root
 
 MEMORY_BYTES = 48 << 20  # of remembered words in each Python worker
+MARKS = ".,;:!?"
+_IS_MARK = np.isin(np.arange(256), list(MARKS.encode()))
+_IS_PLAIN = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 
 
 class WordMemory:
@@ -40,10 +44,13 @@ class WordMemory:
 
     ``encode`` takes words as bytes and gives all their ids in a row and how many each
     has. When the arrays outgrow ``limit`` bytes, all but the current words are forgotten.
+    With ``lower``, words that differ by A-Z and a-z alone have the same ids; with
+    ``marks``, so has a word whether or not a mark follows it.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = MEMORY_BYTES):
-        self.encode, self.limit = encode, limit
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = MEMORY_BYTES,
+                 lower: bool = False, marks: bool = False):
+        self.encode, self.limit, self.lower, self.marks = encode, limit, lower, marks
         self.forget()
 
     def forget(self) -> None:
@@ -55,7 +62,7 @@ class WordMemory:
 
     def look_up(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the given words in a row, and how many each has."""
-        hashes, first, which = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
+        hashes, first, which = np.unique(block.hashes(starts, ends, self.lower), return_index=True, return_inverse=True)
         if self.n_bytes() > self.limit:
             self.forget()
         at = np.searchsorted(self.keys, hashes)
@@ -89,13 +96,22 @@ def _encoder(path: str) -> tuple[WordMemory, int]:
             found = [e.ids for e in tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in batch], add_special_tokens=False)]
             return np.fromiter((i for x in found for i in x), np.int32), np.fromiter(map(len, found), np.int64)
 
-        _encoders[path] = WordMemory(encode), tokenizer.get_vocab_size()
+        cut = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [text]
+        marks = all(len(cut(f"{c}{m}")) == 2 for c in "a1" for m in MARKS)
+        lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+        _encoders[path] = WordMemory(encode, lower=lower, marks=marks), tokenizer.get_vocab_size()
     return _encoders[path]
 
 
 def encode_texts(block: TextBlock, words: WordMemory, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each with the end id after it, and how many each has."""
     starts, ends, pointers = block.words()
+    if words.marks:
+        marked = np.flatnonzero(_IS_MARK[block.data[ends - 1]] & (ends - starts > 1))
+        marked = marked[_IS_PLAIN[block.data[ends[marked] - 2]]]
+        at = ends[marked] - 1
+        starts, ends = np.insert(starts, marked + 1, at), np.insert(ends, marked, at)
+        pointers = np.searchsorted(starts, block.offsets)
     ids, lengths = words.look_up(block, starts, ends)
     sizes = per_text_sum(lengths, pointers)
     return np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
