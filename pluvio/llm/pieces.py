@@ -174,8 +174,10 @@ class PieceModel:
         data = self.bytes[ragged(self.begins[ids], lengths)]
         before = np.concatenate([[0], np.cumsum(lengths)])[pointers]
         keep = np.ones(len(data), bool)
-        keep[before[:-1][np.diff(before) > 0]] = False  # the space put before each text
-        return data[keep], before - np.concatenate([[0], np.cumsum(np.diff(before) > 0)])
+        spaced = np.diff(before) > 0
+        spaced[spaced] = data[before[:-1][spaced]] == 32  # the space put before each text; a part of one may have none
+        keep[before[:-1][spaced]] = False
+        return data[keep], before - np.concatenate([[0], np.cumsum(spaced)])
 
 
 class PieceEncoder:
@@ -254,7 +256,8 @@ def encode_pieces(docs: DataFrame, model: str, n: int = 4) -> DataFrame:
 
 
 def decode_pieces(encoded: DataFrame, model: str, column: str = "ids") -> DataFrame:
-    """``(doc_id, text)`` from a table's ``doc_id`` and lists of ids. Null lists give null."""
+    """``(doc_id, text)`` from a table's ``doc_id`` and lists of ids. Null lists give null.
+    Bytes that form no character, as in a list cut midway, become U+FFFD."""
 
     def decode(batches):
         pieces = PieceModel(model)
@@ -264,7 +267,7 @@ def decode_pieces(encoded: DataFrame, model: str, column: str = "ids") -> DataFr
             sizes = np.diff(lists.offsets.to_numpy())
             data, offsets = pieces.decode(ids, np.concatenate([[0], np.cumsum(sizes)]))
             raw = data.tobytes()
-            texts = [None if missing else raw[a:b].decode() for a, b, missing in zip(offsets, offsets[1:], lists.is_null().to_pylist())]
+            texts = [None if missing else raw[a:b].decode("utf-8", "replace") for a, b, missing in zip(offsets, offsets[1:], lists.is_null().to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     return encoded.selectExpr("cast(doc_id as long) doc_id", f"`{column}` ids").mapInArrow(decode, "doc_id long, text string")

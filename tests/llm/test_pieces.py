@@ -6,6 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import sentencepiece
+
 from pluvio.llm.pieces import PieceModel, decode_pieces, encode_pieces, run_pieces
 from tests.llm.samples import documents
 
@@ -69,3 +71,10 @@ def test_null_repeated_and_taken_names(spark):
 def test_job_over_stored_tables(spark, odd_dir):
     rows = run_pieces(spark, odd_dir)
     assert rows.count() == 1000 and rows.where("not restored or size(runners_up) = 0").count() == 0
+
+
+def test_lone_byte_pieces_decode(spark):
+    model = sentencepiece.SentencePieceProcessor(model_file=PATH)
+    start, end = model.piece_to_id("<0xE2>"), model.piece_to_id("<0x98>")
+    rows = spark.createDataFrame([(1, [start]), (2, [*model.encode("a"), start, end]), (3, [])], "doc_id long, ids array<int>")
+    assert {r.doc_id: r.text for r in decode_pieces(rows, PATH).collect()} == {1: "�", 2: "a�", 3: ""}
