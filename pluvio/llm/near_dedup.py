@@ -10,18 +10,16 @@ meets in some table with probability 0.9994.
 Documents with equal sets are one class from the start, whatever their number.
 All pairs under a table key are never formed. Each key has a leader, the document
 that meets most others, so the middle of a group of near copies, and only it is
-compared with the rest. Members that may still be linked with each other but are not
-joined through the leader either share a shingle that the leader lacks, and meet
-again under that shingle with another leader, or the leader's set is larger than one
-of theirs by just enough to hide the link; the few of the latter kind are compared
-one by one. After a few turns the members still left are paired by the shingles they
-share. That loses no link between documents that met. All comparisons use the full sets, made anew from whole texts.
+compared with the rest; what is linked becomes one part. Documents that still share
+a key with another part meet again under their rarest shingles. Alike texts must share
+one of those, and a copy too far from the middle of its group has so many shingles of
+its own that it never gets to the common ones. Comparisons use the full sets, made anew
+from whole texts. No link is lost between documents that met.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +28,13 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.components import connected_components
 from pluvio.llm.tables import read_documents
-from pluvio.llm.textblocks import TextBlock, blocks, count_before, list_column, owner, per_text_sum, whole_windows, window_hashes
+from pluvio.llm.textblocks import TextBlock, blocks, list_column, owner, per_text_sum, whole_windows, window_hashes
 from pluvio.session import keep
 
 SIDE_KEYS = 8  # short keys on each side; SIDE_KEYS**2 table keys
 SIDE_MINHASHES = 2  # minhashes in a short key
-FEW = 8  # members that share a shingle and paired at once; more get a leader
-TURNS = 4  # times that groups get a leader before all that is left of them is paired
+FEW = 4  # a group of so many members is compared in full at first; eight times as many each turn
+SIGNATURE = 8  # 64-bit numbers in a set's signature
 
 _rng = np.random.default_rng(77)
 _FLIP = _rng.integers(0, 2**63, 2 * SIDE_KEYS * SIDE_MINHASHES, dtype=np.uint64)
@@ -68,7 +66,9 @@ def shingle_sets(block: TextBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Per document with words: its set's size, a 128-bit hash of the set, and its short keys."""
+    """Per document with words: its set's size, a 128-bit hash of the set, its short keys, and a
+    signature: for each of 512 bits, whether an odd number of shingles falls on it. Two sets
+    differ in at least as many shingles as their signatures in bits."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -82,14 +82,18 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                 short = [_joint_hash(lowest[k : k + SIDE_MINHASHES]) for k in range(0, len(lowest), SIDE_MINHASHES)]
                 keys = np.stack(short, 1).view(np.int64)
                 columns += [pa.array(total(sets)), pa.array(total((sets ^ _FLIP[0]) * (sets | np.uint64(1))))]
+                at, bit = sets >> np.uint64(6), np.uint64(1) << (sets & np.uint64(63))
+                odd = [np.bitwise_xor.reduceat(np.where(at % np.uint64(SIGNATURE) == k, bit, np.uint64(0)), begin) for k in range(SIGNATURE)]
+                signs = np.stack(odd, 1).view(np.int64)
             else:
-                keys = np.empty((0, 2 * SIDE_KEYS), np.int64)
+                keys, signs = np.empty((0, 2 * SIDE_KEYS), np.int64), np.empty((0, SIGNATURE), np.int64)
                 columns += [pa.array([], pa.int64())] * 2
             rows = np.arange(len(keys) + 1) * SIDE_KEYS
             columns += [list_column(np.ascontiguousarray(k).ravel(), rows, pa.int64()) for k in (keys[:, :SIDE_KEYS], keys[:, SIDE_KEYS:])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "left_keys", "right_keys"])
+            columns.append(list_column(signs.ravel(), np.arange(len(signs) + 1) * SIGNATURE, pa.int64()))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "left_keys", "right_keys", "signature"])
 
-    kind = "doc_id long, n_shingles long, set_a long, set_b long, left_keys array<long>, right_keys array<long>"
+    kind = "doc_id long, n_shingles long, set_a long, set_b long, left_keys array<long>, right_keys array<long>, signature array<long>"
     return docs.mapInArrow(read, kind)
 
 
@@ -102,130 +106,116 @@ def _joint_hash(minhashes: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _overlaps(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """``pairs`` (a, b and more) with ``common``, the number of shingles that both texts
-    have, and ``own``, the hashes of those that only b's has."""
+def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b and more) whose full sets are alike enough."""
     names = pairs.columns
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text_a", "text_b"):
             (a, at_a), (b, at_b) = (shingle_sets(TextBlock(batch.column(c)), size) for c in ("text_a", "text_b"))
             salt = np.arange(1, batch.num_rows + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            shared = np.isin(b ^ salt[owner(at_b)], a ^ salt[owner(at_a)])
-            own = list_column(b[~shared].view(np.int64), count_before(~shared)[at_b], pa.int64())
-            columns = [*(batch.column(n) for n in names), pa.array(per_text_sum(shared, at_b)), own]
-            yield pa.RecordBatch.from_arrays(columns, [*names, "common", "own"])
+            common = per_text_sum(np.isin(b ^ salt[owner(at_b)], a ^ salt[owner(at_a)]), at_b)
+            alike = (100 + percent) * common >= percent * (np.diff(at_a) + np.diff(at_b))
+            yield batch.select(names).filter(pa.array(alike))
 
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(right, "b").join(left, "a").select(*names, "text_a", "text_b")
-    kinds = ", ".join(f"{n} long" for n in [*names, "common"])
-    return both.mapInArrow(compare, f"{kinds}, own array<long>")
+    return both.mapInArrow(compare, pairs.schema)
 
 
-def _led_pairs(groups: DataFrame) -> DataFrame:
-    """Each group's leader (a) with every other member (b), for groups of several parts.
+def _shingle_groups(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Groups of ``members`` (doc_id, weight) that share one of their rarest shingles.
 
-    ``groups`` has a row for each ``group`` and ``doc_id``, with the set's size ``n``,
-    the document's ``weight`` and its ``part``: documents of one part are joined already.
+    With a text's shingles in order from the rarest on, the place of the first that it
+    shares with another bounds how much the two have in common, and so the ``reach``:
+    the largest set that can still be alike. A group belongs to a shingle and a narrow
+    range of sizes. Sets of these sizes are its ``own`` members; larger ones visit it.
     """
-    leaders = (
-        groups.groupBy("group")
-        .agg(F.max(F.struct("weight", "doc_id", "n", "part")).alias("leader"), F.min("part").alias("low"), F.max("part").alias("high"))
-        .where("low < high")
-        .select("group", F.col("leader.doc_id").alias("a"), F.col("leader.n").alias("n_a"), F.col("leader.part").alias("part_a"))
-    )
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            sets, pointers = shingle_sets(TextBlock(batch.column("text")), size)
+            columns = [*(batch.column(c) for c in ("doc_id", "text_key", "weight")), pa.array(np.diff(pointers))]
+            yield pa.RecordBatch.from_arrays([*columns, list_column(sets.view(np.int64), pointers, pa.int64())], names)
+
+    names = ["doc_id", "text_key", "weight", "n", "shingles"]
+    rows = texts.join(members, "doc_id").select("doc_id", F.xxhash64("text").alias("text_key"), "weight", "text").distinct()
+    sets = keep(rows.mapInArrow(read, "doc_id long, text_key long, weight long, n long, shingles array<long>"))
+    each = sets.select("doc_id", "text_key", "weight", "n", F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    of_text = Window.partitionBy("doc_id", "text_key")
+    alone = F.col("n") - F.count("*").over(of_text)  # shingles that no other member has come first
+    place = alone + F.row_number().over(of_text.orderBy("holders", "shingle"))
+    step = lambda n: F.floor(F.log2(n) * 32)  # sizes within about 2 %
+    least = F.ceil(F.col("n") * percent / 100)
     return (
-        groups.join(leaders, "group")
-        .where("doc_id <> a")
-        .groupBy("a", "n_a", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "weight")
-        .agg(F.min("part_a").alias("part_a"), F.min("part").alias("part_b"))
+        each.join(shared, "shingle")
+        .withColumn("reach", F.floor((F.col("n") - place + 1) * (100 + percent) / percent) - F.col("n"))
+        .where(F.col("reach") >= least)
+        .withColumn("step", F.explode(F.sequence(step(least), step(F.least("n", "reach")))))
+        .select(
+            F.xxhash64("shingle", "step").alias("group"), "doc_id", "n", "weight", "reach",
+            ((F.col("step") == step(F.col("n"))) & (F.col("reach") >= F.col("n"))).alias("own"),
+        )
     )
 
 
-def _hidden_pairs(led: DataFrame, percent: int) -> DataFrame:
-    """Members (a, b) of one leader that may be alike though they share only shingles of
-    the leader and one of them is not linked with it. The other's set must then be
-    smaller than the leader's, and both must hold enough of the leader's shingles."""
-    step = lambda n: F.floor(F.log2(n) * 16)  # sizes within about 4 %
-    most = F.least(F.col("n_a") - 1, F.floor(F.col("common") * (100 + percent) / percent) - F.col("n_b"))
-    least = F.ceil(F.col("n_b") * percent / 100)
-    loose = led.where(~F.col("linked") & (least <= most)).select(
-        "a", F.col("b").alias("x"), F.col("n_b").alias("n_x"), F.col("common").alias("common_x"), F.col("part_b").alias("part_x"),
-        F.explode(F.sequence(step(least), step(most))).alias("step"),
+def _mixed(groups: DataFrame, parts: DataFrame) -> DataFrame:
+    """The rows of ``groups`` that hold several parts, with their ``leader`` and number of ``holders``."""
+    now = groups.join(parts, "doc_id")
+    own = lambda value: F.when(F.col("own"), value)
+    about = now.groupBy("group").agg(
+        F.count("*").alias("holders"), F.min("part").alias("low"), F.max("part").alias("high"),
+        F.min(own(F.col("n"))).alias("smallest"), F.max(own(F.struct("weight", "doc_id", "n", "reach", "part"))).alias("leader"),
     )
-    small = led.where("n_b < n_a").select("a", "b", "n_b", "common", "part_b", step(F.col("n_b")).alias("step"))
-    enough = (100 + percent) * F.least("common", "common_x") >= percent * (F.col("n_b") + F.col("n_x"))
-    return loose.join(small, ["a", "step"]).where(enough & (F.col("part_b") != F.col("part_x"))).select(
-        F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")
-    )
-
+    return now.join(about.where("low < high and leader is not null"), "group").where("reach >= smallest").drop("low", "high", "smallest")
 
-def _regroup(led: DataFrame, percent: int, last: bool) -> tuple[DataFrame, DataFrame]:
-    """What one leader's members share beyond the leader's own shingles: pairs (a, b) that
-    share enough by shingles of few members, and groups by the shingles of more.
 
-    Alike texts have ``percent`` of each one's shingles in common. Those that the leader
-    does not have are looked at from the rarest on: the first that a pair shares is either
-    one of few members, where each row makes at most ``FEW`` pairs, or all are of many
-    members, and one of the first of them makes a group. The ``last`` time, all are paired.
-    """
-    sizes = led.select("a", "n_b").distinct()
-    least = F.min(F.when(100 * F.col("n_c") >= percent * F.col("n_b"), F.col("n_c")))  # a partner's set is no smaller
-    sizes = sizes.join(sizes.toDF("a", "n_c"), "a").groupBy("a", "n_b").agg(least.alias("n_c"))
-    needed = F.ceil((F.col("n_b") + F.col("n_c")) * percent / (100 + percent))
-    led = led.join(sizes, ["a", "n_b"]).withColumn("needed", needed)
-    own = led.select("a", "b", "n_b", "common", "needed", "weight", "part_b", F.explode("own").alias("own"))
-    shared = own.groupBy("a", "own").agg(F.count("*").alias("holders")).where("holders > 1")
-    paired = F.lit(True) if last else F.col("holders") <= FEW
-    of_member = Window.partitionBy("a", "b")
-    others = F.col("n_b") - F.col("common") - F.count("*").over(of_member)  # shingles that no other member has
-    own = keep(
-        own.join(shared, ["a", "own"])
-        .withColumn("place", others + F.row_number().over(of_member.orderBy("holders", "own")))
-        .withColumn("frequent", F.count_if(~paired).over(of_member))
-        .withColumn("lacks", F.col("needed") - F.col("common"))
-        .where(paired | (F.col("place") <= F.col("n_b") - F.col("needed") + 1))
-    )
-    few = own.where(paired).select("a", "own", "b", "part_b", "lacks", "frequent")
-    other = few.toDF("a", "own", "c", "part_c", "lacks_c", "frequent_c")
-    pairs = (
-        few.join(other, ["a", "own"])
-        .where("b < c and part_b <> part_c")
-        .groupBy("a", "b", "c")
-        .agg(F.count("*").alias("both"), F.first(F.greatest("lacks", "lacks_c") - F.least("frequent", "frequent_c")).alias("least"))
-        .where("both >= least")
-        .select(F.col("b").alias("a"), F.col("c").alias("b"))
+def _pairs(mixed: DataFrame, signatures: DataFrame, few: int, percent: int) -> DataFrame:
+    """Pairs (a, b) to compare, with their parts: those with the leader, and in groups of up
+    to ``few`` all others whose signatures allow that they are alike."""
+    leader = [F.col(f"leader.{c}").alias(f"{c}_a") for c in ("part", "n", "reach")]
+    fit = "part_a <> part_b and n_a <= reach_b and n_b <= reach_a"
+    led = mixed.where(F.col("holders") > few).select(
+        F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"), *leader, *(F.col(c).alias(f"{c}_b") for c in ("part", "n", "reach"))
     )
-    groups = own.where(~paired).select(
-        F.xxhash64("a", "own").alias("group"), F.col("b").alias("doc_id"), F.col("n_b").alias("n"), "weight", F.col("part_b").alias("part")
+    small = mixed.where(F.col("holders") <= few).join(signatures, "doc_id").select(
+        "group", "doc_id", "part", "n", "reach", "own", (F.col("part") == F.col("leader.part")).alias("main"),
+        *(F.col("signature")[k].alias(f"s{k}") for k in range(SIGNATURE)),
     )
-    return pairs, groups
-
-
-def _links(met: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) that join all documents alike enough among those that ``met`` under a key."""
-    alike = (100 + percent) * F.col("common") >= percent * (F.col("n_a") + F.col("n_b"))
-    weights = met.groupBy("doc_id").agg(F.sum("holders").alias("weight"))
-    groups = met.join(weights, "doc_id").select(F.col("key").alias("group"), "doc_id", "n", "weight", F.col("doc_id").alias("part"))
-    found, hidden = [], []
-    for turn in range(TURNS):
-        led = _overlaps(_led_pairs(groups), texts, size).withColumn("linked", alike)
-        led = keep(led.withColumn("part_b", F.when(F.col("linked"), F.col("part_a")).otherwise(F.col("part_b"))))
-        found.append(led.where("linked").select("a", "b"))
-        if led.isEmpty():
-            break
-        several = led.groupBy("a").agg(F.min("part_b").alias("low"), F.max("part_b").alias("high")).where("low < high").select("a")
-        led = led.join(several, "a", "left_semi")
-        hidden.append(_hidden_pairs(led, percent))
-        pairs, groups = _regroup(led, percent, last=turn == TURNS - 1)
-        hidden.append(pairs)
-    if hidden:
-        sizes = met.select("doc_id", "n").distinct()
-        pairs = reduce(DataFrame.union, hidden).distinct()
-        pairs = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b").select("a", "b", "n_a", "n_b")
-        found.append(_overlaps(pairs, texts, size).where(alike).select("a", "b"))
-    return reduce(DataFrame.union, found)
+    one, other = (small.toDF("group", *(f"{c}_{side}" for c in small.columns[1:])) for side in "ab")
+    differ = " + ".join(f"bit_count(s{k}_a ^ s{k}_b)" for k in range(SIGNATURE))
+    alike = f"{100 + percent} * ({differ}) <= {100 - percent} * (n_a + n_b)"
+    both = one.where("not main_a").join(other, "group").where(f"(main_b or doc_id_a < doc_id_b) and (own_a or own_b) and {fit} and {alike}")
+    columns = ["a", "b", "part_a", "part_b"]
+    return led.where(fit).select(columns).union(both.select("doc_id_a", "doc_id_b", "part_a", "part_b")).groupBy(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    ).agg(F.min(F.least("part_a", "part_b")).alias("part_a"), F.max(F.greatest("part_a", "part_b")).alias("part_b"))
+
+
+def _parts(met: DataFrame, signatures: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(doc_id, part)`` for all documents that ``met`` under a table key: the smallest id
+    that is reachable over links."""
+    weights = keep(met.groupBy("doc_id").agg(F.sum("holders").alias("weight")))
+    parts = weights.select("doc_id", F.col("doc_id").alias("part"))
+    reach = F.floor(F.col("n") * 100 / percent)
+    groups = met.join(weights, "doc_id").select(F.col("key").alias("group"), "doc_id", "n", "weight", reach.alias("reach"), F.lit(True).alias("own"))
+    few, by_table = FEW, True
+    while True:
+        mixed = keep(_mixed(groups, parts))
+        if mixed.isEmpty():
+            return parts
+        links = keep(_linked(_pairs(mixed, signatures, few, percent), texts, size, percent).select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct())
+        if not links.isEmpty():
+            joined = connected_components(links)
+            parts = parts.join(joined, parts["part"] == joined["node"], "left")
+            parts = keep(parts.select("doc_id", F.coalesce("component", "part").alias("part")))
+        groups = mixed.where((F.col("holders") > few) & (F.col("doc_id") != F.col("leader.doc_id"))).select(groups.columns)
+        if by_table:
+            apart = _mixed(groups, parts).select("doc_id", "weight").distinct()
+            groups, by_table = keep(_shingle_groups(apart, texts, size, percent)), False
+        few *= 8
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -251,7 +241,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     met = keep(keys.join(tables, "key"))
     texts = keep(docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi"))
 
-    parts = connected_components(_links(met, texts, size, percent))
+    parts = _parts(met, sketches.select("doc_id", "signature"), texts, size, percent).toDF("node", "component")
     found = members.join(parts, members["first_id"] == parts["node"], "left").groupBy("doc_id").agg(
         F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("component", "first_id")).alias("component_id")
     )

@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
+
 from pluvio.llm.components import connected_components
 from pluvio.llm.near_dedup import keep_one_of_each, near_duplicates, run_near_duplicates
 from tests.llm.samples import documents, words
@@ -56,6 +58,34 @@ def test_equals_all_pairs(spark):
     assert as_dict(near_duplicates(documents(spark, texts), size=4).collect()) == expected(texts, 4)
 
 
+def test_thousands_of_copies_around_a_missing_middle(spark):
+    """Copies of one text that is not in the table itself, many of them only just alike."""
+    rng = random.Random(8)
+    middle = [f"m{i}" for i in range(150)]
+    texts = {}
+    for i in range(2500):
+        text = list(middle)
+        for _ in range(rng.choice([1, 2, 3, 4, 5, 6])):
+            text[rng.randrange(len(text))] = f"w{rng.randrange(40)}"
+        texts[i] = " ".join(text[: rng.choice([148, 149, 150])])
+    sets = [shingles(t, 4) for t in texts.values()]
+    number = {s: n for n, s in enumerate(set().union(*sets))}
+    holds = np.zeros((len(sets), len(number)), np.float32)
+    for i, s in enumerate(sets):
+        holds[i, [number[x] for x in s]] = 1
+    common, sizes = holds @ holds.T, holds.sum(1)
+    linked = 180 * common >= 80 * (sizes[:, None] + sizes)
+    top = np.arange(len(sets))
+    while True:
+        lowest = np.where(linked, top, len(sets)).min(1)
+        if (lowest == top).all():
+            break
+        top = lowest
+    assert len(set(top)) > 20  # some copies are linked with nothing
+    found = as_dict(near_duplicates(documents(spark, texts), size=4).collect())
+    assert {i: c for i, (_, c, _) in found.items()} == dict(enumerate(top.tolist()))
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     docs = documents(spark, [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (3, "A b c d e f")])
     assert as_dict(near_duplicates(docs).collect()) == {1: (2, 1, True), 3: (2, 1, False)}
