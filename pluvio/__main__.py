@@ -9,12 +9,14 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pluvio.plans import climate, current, extremes, ingest, labels, landings, nowcast, observations, quality, storms, temperature, wind
+from pluvio.plans import (
+    climate, current, extremes, hourly, ingest, labels, landings, nowcast, observations, quality, storms, temperature, validation, wind,
+)
 
 
 def reports() -> dict:
     """Report name -> job taking (spark, tables folder)."""
-    modules = [temperature, wind, extremes, labels, observations, landings, current, ingest, nowcast, quality, climate, storms]
+    modules = [temperature, wind, extremes, labels, observations, landings, current, ingest, nowcast, quality, climate, storms, hourly, validation]
     out = {}
     for module in modules:
         for attr in dir(module):
