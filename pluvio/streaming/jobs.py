@@ -114,7 +114,7 @@ class WindRoseStream(_Job):
         return in_trailing_window(summed, anchors, self.days, DATE_COL).drop("latest_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.select("station_id", OBS_TIME, "qc_status", "wind_gust_avg", "wind_direction_avg").persist()
         try:
             kept = non_calm(qc_passed(batch)).withColumn(DATE_COL, local_date()).withColumn(
                 "avg_wind_dir_bin", direction_bin()
