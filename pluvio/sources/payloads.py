@@ -129,8 +129,18 @@ def _items(payloads: DataFrame) -> DataFrame:
     return exploded.where(F.col("item_index").isNotNull())
 
 
+def _text_field(name: str) -> Column:
+    return F.try_variant_get("__item", f"$.{name}", "STRING")
+
+
+def _typed_items(payloads: DataFrame, body_schema: T.StructType) -> DataFrame:
+    """``_items`` with the fields of ``body_schema`` read in one pass over each item, as ``__fields``."""
+    item = body_schema["observations"].dataType.elementType
+    return _items(payloads).withColumn("__fields", F.try_variant_get("__item", "$", item.simpleString()))
+
+
 def _field(path: str, kind: T.DataType) -> Column:
-    value = F.try_variant_get("__item", f"$.{path}", kind.simpleString())
+    value = F.col(f"__fields.{path}")
     return F.when(F.abs(value) < float("inf"), value) if isinstance(kind, T.DoubleType) else value
 
 
@@ -157,14 +167,14 @@ def flatten_history(payloads: DataFrame, extra_fields: Sequence[str] = ()) -> Da
     then any ``extra_fields`` (further top-level item fields, as text). A
     source landed twice contributes both landings.
     """
-    items = _items(payloads)
+    items = _typed_items(payloads, S.HISTORY_BODY_SCHEMA)
     return items.select(
         "source",
         "fetched_at",
         F.col("item_index").cast("int").alias("item_index"),
         *_flat_columns(S.HISTORY_BODY_SCHEMA, S.HISTORY_TOP_LEVEL_RENAMES, S.HISTORY_METRIC_RENAMES),
         *[_field(f, S.HISTORY_BODY_SCHEMA["observations"].dataType.elementType[f].dataType).alias(f) for f in ("tz", "epoch")],
-        *[_field(f, T.StringType()).alias(f) for f in extra_fields if f not in ("tz", "epoch")],
+        *[_text_field(f).alias(f) for f in extra_fields if f not in ("tz", "epoch")],
     )
 
 
@@ -172,14 +182,14 @@ def flatten_current(payloads: DataFrame, extra_fields: Sequence[str] = ()) -> Da
     """One typed row per item of every accepted current-conditions landing,
     with ``source``, ``fetched_at`` and ``item_index`` as lineage, then any
     ``extra_fields`` as text."""
-    items = _items(payloads)
+    items = _typed_items(payloads, S.CURRENT_BODY_SCHEMA)
     known = set(S.CURRENT_TOP_LEVEL_RENAMES)
     return items.select(
         "source",
         "fetched_at",
         F.col("item_index").cast("int").alias("item_index"),
         *_flat_columns(S.CURRENT_BODY_SCHEMA, S.CURRENT_TOP_LEVEL_RENAMES, S.CURRENT_METRIC_RENAMES),
-        *[_field(f, T.StringType()).alias(f) for f in extra_fields if f not in known],
+        *[_text_field(f).alias(f) for f in extra_fields if f not in known],
     )
 
 

@@ -37,7 +37,8 @@ from pluvio.plans.current import best_snapshots, snapshot_candidates, snapshot_p
 from pluvio.plans.labels import rain_training_set
 from pluvio.plans.temperature import daily_temperature_report
 from pluvio.plans.wind import DATE_COL, frequency_from_counts
-from pluvio.sources.payloads import flatten_current, flatten_history, rejected_history_payloads
+from pluvio.sources.payloads import flatten_current, flatten_history, parse_landings, rejected_history_payloads
+from pluvio.sources.tables import spread_for_parsing
 from pluvio.streaming.state import BatchLog, CompactingLog, VersionedTable
 
 
@@ -296,7 +297,7 @@ class CurrentSnapshotStream(_Job):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.best.append(best_snapshots(snapshot_candidates(flatten_current(batch))), batch_id)
+        self.best.append(best_snapshots(snapshot_candidates(flatten_current(spread_for_parsing(batch)))), batch_id)
         if self.best.due(batch_id):
             self.best.compact(best_snapshots(self.best.read(through=batch_id)), batch_id)
 
@@ -309,7 +310,8 @@ class HistoryIngestStream(_Job):
 
     Every landing of a batch lands in that batch's folder of the observations
     and quarantine logs, rewritten whole if the batch is replayed, so each
-    landing contributes exactly once across stops and restarts.
+    landing contributes exactly once across stops and restarts. A landed file may
+    hold many bodies in one piece, so they are dealt out to all tasks and parsed once.
     """
 
     OBSERVATION_DDL = ", ".join(
@@ -325,12 +327,12 @@ class HistoryIngestStream(_Job):
         self.quarantine = BatchLog(spark, f"{self.root}/quarantine", self.QUARANTINE_DDL)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        parsed = parse_landings(spread_for_parsing(batch)).persist()
         try:
-            self.observations.write(flatten_history(batch), batch_id)
-            self.quarantine.write(rejected_history_payloads(batch), batch_id)
+            self.observations.write(flatten_history(parsed), batch_id)
+            self.quarantine.write(rejected_history_payloads(parsed), batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     def result(self) -> DataFrame:
         return self.observations.read()

@@ -120,5 +120,16 @@ def test_history_ingest_stream_exactly_once(spark, sf001, scratch):
                                                           ["source", "fetched_at"], "left_semi").count() - _empty_arrays(p)
 
 
+def test_bodies_of_one_landed_file_are_parsed_in_several_tasks(spark, scratch):
+    # Made-up bodies, all in one file.
+    rows = [(f"landing/history/S/202401{d:02d}.json", '{"observations": [{"stationID": "S"}]}') for d in range(1, 29)]
+    landed = spark.createDataFrame(rows, "source STRING, body STRING").select("source", F.timestamp_seconds(F.lit(0)).alias("fetched_at"), "body")
+    landed.coalesce(1).write.parquet(f"{scratch}/landing")
+    job = jobs.HistoryIngestStream(spark, f"{scratch}/job")
+    run(job, jobs.payload_stream(spark, f"{scratch}/landing"))
+    assert job.result().count() == 28
+    assert len(job.result().inputFiles()) > 1
+
+
 def _empty_arrays(p):
     return p.where(F.regexp_replace("body", r"\s", "") == '{"observations":[]}').count()
