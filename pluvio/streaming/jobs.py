@@ -234,41 +234,39 @@ class RainLabelStream(_Job):
         self.revisions = BatchLog(spark, f"{self.root}/state/labels", label_ddl)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.withColumn("obs_date", local_date()).persist()
-        try:
-            self.rows.write(fresh, batch_id)
-            touched = fresh.groupBy("station_id", "obs_date").agg(F.count(F.lit(1)).alias("n"))
-            days = (
-                self.days.before(batch_id)
-                .unionByName(touched)
-                .groupBy("station_id", "obs_date")
-                .agg(F.sum("n").cast("long").alias("n"))
-            )
-            self.days.write(days, batch_id)
-            numbered = self.days.latest().withColumn(
-                "k", F.row_number().over(Window.partitionBy("station_id").orderBy("obs_date"))
-            )
-            hit = numbered.join(touched.select("station_id", "obs_date"), ["station_id", "obs_date"], "left_semi")
-            reach_back = self.CONTEXT_BEFORE
-            affected_k = hit.select(
-                "station_id",
-                F.explode(F.sequence(F.col("k") - reach_back, F.col("k") + self.CONTEXT_AFTER)).alias("k"),
-            ).distinct()
-            context_k = affected_k.select(
-                "station_id",
-                F.explode(F.sequence(F.col("k") - self.CONTEXT_AFTER, F.col("k") + reach_back)).alias("k"),
-            ).distinct()
-            affected = numbered.join(affected_k, ["station_id", "k"], "left_semi").select("station_id", "obs_date")
-            context = numbered.join(context_k, ["station_id", "k"], "left_semi").select("station_id", "obs_date")
-            rows = self.rows.read().join(F.broadcast(context.select("obs_date").distinct()), "obs_date", "left_semi")
-            rows = rows.join(context, ["station_id", "obs_date"], "left_semi").drop("obs_date")
-            relabelled = rain_training_set(rows)
-            relabelled = relabelled.join(
-                affected.withColumnRenamed("obs_date", "date"), ["station_id", "date"], "left_semi"
-            )
-            self.revisions.write(relabelled, batch_id)
-        finally:
-            fresh.unpersist()
+        # Dealt by date, each date of a batch is one file, whatever the number of tasks.
+        self.rows.write(batch.withColumn("obs_date", local_date()).repartition("obs_date"), batch_id)
+        fresh = self.rows.read(after=batch_id - 1, through=batch_id)
+        touched = fresh.groupBy("station_id", "obs_date").agg(F.count(F.lit(1)).alias("n"))
+        days = (
+            self.days.before(batch_id)
+            .unionByName(touched)
+            .groupBy("station_id", "obs_date")
+            .agg(F.sum("n").cast("long").alias("n"))
+        )
+        self.days.write(days, batch_id)
+        numbered = self.days.latest().withColumn(
+            "k", F.row_number().over(Window.partitionBy("station_id").orderBy("obs_date"))
+        )
+        hit = numbered.join(touched.select("station_id", "obs_date"), ["station_id", "obs_date"], "left_semi")
+        reach_back = self.CONTEXT_BEFORE
+        affected_k = hit.select(
+            "station_id",
+            F.explode(F.sequence(F.col("k") - reach_back, F.col("k") + self.CONTEXT_AFTER)).alias("k"),
+        ).distinct()
+        context_k = affected_k.select(
+            "station_id",
+            F.explode(F.sequence(F.col("k") - self.CONTEXT_AFTER, F.col("k") + reach_back)).alias("k"),
+        ).distinct()
+        affected = numbered.join(affected_k, ["station_id", "k"], "left_semi").select("station_id", "obs_date")
+        context = numbered.join(context_k, ["station_id", "k"], "left_semi").select("station_id", "obs_date")
+        rows = self.rows.read().join(F.broadcast(context.select("obs_date").distinct()), "obs_date", "left_semi")
+        rows = rows.join(context, ["station_id", "obs_date"], "left_semi").drop("obs_date")
+        relabelled = rain_training_set(rows)
+        relabelled = relabelled.join(
+            affected.withColumnRenamed("obs_date", "date"), ["station_id", "date"], "left_semi"
+        )
+        self.revisions.write(relabelled, batch_id)
 
     def result(self) -> DataFrame:
         revisions = self.revisions.read(with_batch=True)

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from pluvio import schema as S
 from pluvio.plans import current, extremes, labels, temperature, wind
 from pluvio.sources import tables
 from pluvio.sources.payloads import flatten_history
@@ -131,5 +132,16 @@ def test_bodies_of_one_landed_file_are_parsed_in_several_tasks(spark, scratch):
     assert len(job.result().inputFiles()) > 1
 
 
+def test_row_log_holds_each_date_of_a_batch_in_one_file(spark, scratch):
+    fields = {"id": "id", "station_id": "concat('S', id % 3)", "obs_time_local": "timestamp_ntz '2024-01-01 00:00:00' + make_interval(0, 0, 0, id % 5)"}
+    made_up = spark.range(0, 400, 1, 8).selectExpr(*[f"{fields.get(f.name, 'null')} AS {f.name}" for f in S.MEASUREMENTS_SCHEMA.fields])
+    made_up = made_up.select(*[F.col(f.name).cast(f.dataType) for f in S.MEASUREMENTS_SCHEMA.fields])
+    made_up.write.parquet(f"{scratch}/landing")
+    job = jobs.RainLabelStream(spark, f"{scratch}/job")
+    run(job, jobs.measurement_stream(spark, f"{scratch}/landing"))
+    assert len(job.rows.read().inputFiles()) == 5
+    same(job.result(), labels.rain_training_set(made_up))
+
+
 def _empty_arrays(p):
     return p.where(F.regexp_replace("body", r"\s", "") == '{"observations":[]}').count()
