@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
+from pluvio.llm import components
 from pluvio.llm.components import connected_components
 from pluvio.llm.near_dedup import keep_one_of_each, near_duplicates, run_near_duplicates
 from tests.llm.samples import documents, words
@@ -101,6 +102,25 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(200)} | {500: 500, 501: 500, 502: 500}
 
 
+def test_components_are_the_same_for_few_and_for_many_links(spark, monkeypatch):
+    rng = random.Random(5)
+    links = spark.createDataFrame([(rng.randrange(300), rng.randrange(300)) for _ in range(170)], "a long, b long")
+    few = sorted(map(tuple, connected_components(links).collect()))
+    monkeypatch.setattr(components, "FEW_LINKS", 0)
+    assert few == sorted(map(tuple, connected_components(links).collect()))
+    assert connected_components(links.limit(0)).count() == 0
+
+
+def test_few_links_take_few_jobs(spark):
+    links = spark.createDataFrame([(k, k + 1) for k in range(50)], "a long, b long")
+    spark.sparkContext.setJobGroup("few links", "components of few links")
+    try:
+        assert connected_components(links).count() == 51
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few links")) <= 10
+
+
 def test_job_over_stored_tables(spark, odd_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
     assert as_dict(run_near_duplicates(spark, odd_dir).collect()) == expected(texts, 4)
